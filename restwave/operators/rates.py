@@ -86,7 +86,8 @@ def event_rates(
 ) -> DataFrame:
     """Rates per event of distinct events ``keys + epoch`` of one signal sampled at ``hz``.
 
-    Returns ``keys, block, epoch, next_epoch, time, time_delta, bpm, bpm_auc_epoch, bpm_auc_1sec``.
+    Returns ``keys, block, epoch, prev_epoch, next_epoch, time, time_delta, bpm,
+    bpm_auc_epoch, bpm_auc_1sec``.
     """
     nb = event_neighbours(events, keys, block_samples)
-    return rates_from_neighbours(nb, hz).drop("prev1", "prev2")
+    return rates_from_neighbours(nb, hz).withColumnRenamed("prev1", "prev_epoch").drop("prev2")
