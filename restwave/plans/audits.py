@@ -73,9 +73,11 @@ def delivery_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _recording_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """(signal, id, session) of validly named files with at least one row."""
-    ev = ev_src.with_event_keys(ev_src.landed_events(spark, base_dir)).where("valid_name")
-    events = ev.select(F.col("modality").alias("signal"), "id", "session")
-    fr = fr_src.with_frame_keys(fr_src.landed_frames(spark, base_dir)).where("valid_name")
+    raw = ev_src.landed_events(spark, base_dir)
+    names = ev_src.event_file_names(raw).where("valid_name")
+    files = raw.select("source", "file_name").distinct().join(names, ["source", "file_name"])
+    events = files.select(F.col("modality").alias("signal"), "id", "session")
+    fr = fr_src.frame_file_names(fr_src.landed_frames(spark, base_dir)).where("valid_name")
     frames = fr.select(
         F.lit("frames").alias("signal"), "id",
         (F.col("scan_session") + F.lit(FRAME_SESSION_OFFSET)).cast("int").alias("session"),
@@ -108,10 +110,10 @@ def session_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_subjects(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows, and approximate distinct subjects and recordings, landed per table and month."""
-    ev = ev_src.with_event_keys(ev_src.landed_events(spark, base_dir)).where("valid_name").select(
-        "source", "id", "session", "landed_at"
-    )
-    fr = fr_src.with_frame_keys(fr_src.landed_frames(spark, base_dir)).where("valid_name").select(
+    ev = ev_src.keyed_rows(ev_src.landed_events(spark, base_dir)).select("source", "id", "session", "landed_at")
+    raw_frames = fr_src.landed_frames(spark, base_dir)
+    names = fr_src.frame_file_names(raw_frames).where("valid_name").select("file_name", "id", "scan_session")
+    fr = raw_frames.join(names, "file_name").select(
         F.lit("confound_frames").alias("source"), "id", F.col("scan_session").alias("session"), "landed_at"
     )
     rows = ev.unionByName(fr)

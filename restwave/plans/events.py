@@ -475,9 +475,10 @@ def approx_rate_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10
 
 def rejection_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which rejections hit a landed recording, which hit nothing, which were entered twice."""
-    keyed = ev_src.with_event_keys(ev_src.landed_events(spark, base_dir)).where("valid_name")
-    recs = keyed.select(*RECORDING).distinct()
-    lines = ev_src.latest_lines(keyed, ["modality", "id", "session", "file_name", "line_no"], ["value"])
+    raw = ev_src.landed_events(spark, base_dir)
+    names = ev_src.event_file_names(raw).where("valid_name")
+    recs = raw.select("source", "file_name").distinct().join(names, ["source", "file_name"]).select(*RECORDING).distinct()
+    lines = ev_src.valid_event_lines(spark, base_dir)
     counts = lines.groupBy(*RECORDING).agg(F.count_distinct("value").alias("n_events"))
     return rejection_audit(read_rejections(spark, base_dir), recs, counts)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from restwave.config import SIGNALS, Signal
 from restwave.functions.names import event_name_keys
+from restwave.session import cut_lineage
 from restwave.sources.tables import read_table, write_table
 
 RECORDING = ["modality", "id", "session"]
@@ -57,26 +58,44 @@ def with_event_keys(df: DataFrame) -> DataFrame:
     return out.withColumn("valid_name", F.coalesce(valid, F.lit(False)))
 
 
+def event_file_names(raw: DataFrame) -> DataFrame:
+    """Distinct landed file names with their keys and validity.
+
+    Names repeat on every line of a file, so they are parsed once per distinct
+    name and joined back, instead of once per row. The small name table is
+    materialised in the shared folder; otherwise the optimiser would copy the
+    validity test (a regular expression) across the join onto every row.
+    """
+    return cut_lineage(with_event_keys(raw.select("source", "table_modality", "file_name").distinct()))
+
+
+def keyed_rows(raw: DataFrame) -> DataFrame:
+    """Landed rows of validly named files with their keys."""
+    names = event_file_names(raw).where("valid_name").drop("table_modality", "valid_name")
+    return raw.join(names, ["source", "file_name"])
+
+
 def latest_lines(df: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
     """For each ``keys`` group keep the values of the latest ``landed_at``.
 
-    Rows of one landing with equal keys are exact copies, so the maximum of
-    ``struct(landed_at, values...)`` is the latest delivery's row. This is a
-    hash aggregate with map-side partial aggregation; the group key is a single
-    file line, so no group is large.
+    Rows of one landing with equal keys are exact copies, so ``max_by`` over
+    ``landed_at`` picks the latest delivery's values. This is a hash aggregate
+    with map-side partial aggregation; the group key is a single file line, so
+    no group is large.
     """
-    latest = F.max(F.struct("landed_at", *value_columns)).alias("_latest")
-    return df.groupBy(*keys).agg(latest).select(
-        *keys, *[F.col(f"_latest.{c}").alias(c) for c in ["landed_at", *value_columns]]
-    )
+    aggs = [F.max_by(c, "landed_at").alias(c) for c in value_columns]
+    return df.groupBy(*keys).agg(F.max("landed_at").alias("landed_at"), *aggs)
+
+
+def _latest_keyed(raw: DataFrame) -> DataFrame:
+    lines = latest_lines(raw, ["source", "file_name", "line_no"], ["value"])
+    names = event_file_names(raw).where("valid_name").drop("table_modality", "valid_name")
+    return lines.join(names, ["source", "file_name"])
 
 
 def valid_event_lines(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFrame:
     """Latest delivery of every line of validly named event files (values may be NULL)."""
-    keyed = with_event_keys(landed_events(spark, base_dir, signals)).where("valid_name")
-    lines = latest_lines(keyed, ["file_name", "line_no"], ["value"])
-    names = keyed.select("file_name", "modality", "id", "session", "task").distinct()
-    return lines.join(names, "file_name")
+    return _latest_keyed(landed_events(spark, base_dir, signals))
 
 
 def ingest_events(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFrame:
@@ -85,10 +104,7 @@ def ingest_events(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFr
     Columns: modality, id, session, task, line_no, epoch, landed_at. Values 0 and
     repeated epochs are kept; line order is kept as ``line_no``.
     """
-    keyed = with_event_keys(landed_events(spark, base_dir, signals)).where("valid_name")
-    lines = latest_lines(
-        keyed, ["modality", "id", "session", "task", "file_name", "line_no"], ["value"]
-    )
+    lines = valid_event_lines(spark, base_dir, signals)
     return lines.where(F.col("value").isNotNull()).select(
         "modality", "id", "session", "task", "line_no",
         F.col("value").alias("epoch"), "landed_at",
@@ -107,13 +123,15 @@ def recordings(ingested: DataFrame) -> DataFrame:
 
 def quarantine_event_files(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFrame:
     """Landed event files whose names cannot be keyed, with row counts, for follow-up."""
-    keyed = with_event_keys(landed_events(spark, base_dir, signals)).where(~F.col("valid_name"))
-    return keyed.groupBy("source", "file_name").agg(
+    raw = landed_events(spark, base_dir, signals)
+    bad = event_file_names(raw).where(~F.col("valid_name")).select("source", "file_name")
+    counts = raw.groupBy("source", "file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("line_no").alias("n_lines"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
+    return counts.join(bad, ["source", "file_name"], "left_semi")
 
 
 def blank_value_lines(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFrame:

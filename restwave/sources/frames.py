@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from restwave.functions.conditions import lenient_number
 from restwave.functions.names import frame_name_keys
 from restwave.sources.events import latest_lines
+from restwave.session import cut_lineage
 from restwave.sources.tables import read_table, write_table
 
 FRAME_VALUES = ["global_signal", "framewise_displacement", "dvars", "csf", "white_matter", "trans_x", "rot_z"]
@@ -29,32 +30,44 @@ def with_frame_keys(df: DataFrame) -> DataFrame:
     return out.withColumn("valid_name", F.coalesce(valid, F.lit(False)))
 
 
+def frame_file_names(raw: DataFrame) -> DataFrame:
+    """Distinct confound file names with their keys and validity, parsed once per name.
+
+    Materialised in the shared folder so the validity test is not copied onto
+    every row across the join.
+    """
+    return cut_lineage(with_frame_keys(raw.select("file_name").distinct()))
+
+
 def ingest_frames(raw: DataFrame) -> DataFrame:
     """Keyed frame table: one row per (id, scan_session, time) of validly named files.
 
     The latest delivery of each file line counts; displacement text is parsed as
     a number after trimming, with 'n/a', junk and NULL read as NULL.
     """
-    keyed = with_frame_keys(raw).where("valid_name")
-    lines = latest_lines(keyed, ["id", "scan_session", "file_name", "line_no"], FRAME_VALUES)
-    return lines.select(
-        "id", "scan_session", F.col("line_no").cast("int").alias("time"),
+    typed = raw.select(
+        "file_name", "line_no", "landed_at",
         F.col("global_signal").cast("double").alias("global_signal"),
         lenient_number(F.col("framewise_displacement")).alias("framewise_displacement"),
         *[F.col(c).cast("double").alias(c) for c in ["dvars", "csf", "white_matter", "trans_x", "rot_z"]],
-        "landed_at",
+    )
+    lines = latest_lines(typed, ["file_name", "line_no"], FRAME_VALUES)
+    names = frame_file_names(raw).where("valid_name").select("file_name", "id", "scan_session")
+    return lines.join(names, "file_name").select(
+        "id", "scan_session", F.col("line_no").cast("int").alias("time"), *FRAME_VALUES, "landed_at",
     )
 
 
 def quarantine_frame_files(raw: DataFrame) -> DataFrame:
     """Confound files whose names cannot be keyed, with their row counts."""
-    bad = with_frame_keys(raw).where(~F.col("valid_name"))
-    return bad.groupBy("file_name").agg(
+    bad = frame_file_names(raw).where(~F.col("valid_name")).select("file_name")
+    counts = raw.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("line_no").alias("n_lines"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
+    return counts.join(bad, "file_name", "left_semi")
 
 
 def run_frame_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> str:
