@@ -161,9 +161,10 @@ def _rolling_all(
     rate_mask: bool = False,
     max_ticks: int | None = MAX_TICKS,
     block_samples: int = DEFAULT_BLOCK_SAMPLES,
+    signals: tuple[Signal, ...] = SIGNALS,
 ) -> DataFrame:
     parts = []
-    for s in SIGNALS:
+    for s in signals:
         rates = signal_rates(ingested, s, block_samples)
         rate_column = "bpm"
         if rate_mask:
@@ -212,11 +213,22 @@ def masked_rolling_event_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def observed_and_ticks(spark: SparkSession, base_dir: str, with_events: bool = True) -> DataFrame:
     """Rolling statistics of all recordings at events and ticks, with sleepy and the rates."""
     ingested = ev_src.ingest_events(spark, base_dir)
+    return observed_of(ingested, read_table(spark, base_dir, "pilot_design"), with_events)
+
+
+def observed_of(
+    ingested: DataFrame, pilot: DataFrame, with_events: bool = True, with_ticks: bool = True,
+    max_ticks: int | None = MAX_TICKS,
+) -> DataFrame:
+    """Rolling statistics at events (and ticks) of a keyed event table, with sleepy and the rates."""
     carry = ("bpm", "bpm_auc_epoch", "bpm_auc_1sec") if with_events else ()
-    rolled = _rolling_all(ingested, ("event", "fill", "auc"), with_ticks=True, carry=carry)
+    rolled = _rolling_all(
+        ingested, ("event", "fill", "auc"), with_ticks=with_ticks, carry=carry, max_ticks=max_ticks
+    )
     if not with_events:
         rolled = rolled.where("is_tick")
-    return rolled.join(_sleepy_table(spark, base_dir, ingested), RECORDING, "left")
+    sleepy = recording_sleepy(ev_src.recordings(ingested), pilot).select(*RECORDING, "sleepy")
+    return rolled.join(sleepy, RECORDING, "left")
 
 
 def run_prepare_events(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:

@@ -104,7 +104,12 @@ def ingest_events(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFr
     Columns: modality, id, session, task, line_no, epoch, landed_at. Values 0 and
     repeated epochs are kept; line order is kept as ``line_no``.
     """
-    lines = valid_event_lines(spark, base_dir, signals)
+    return ingest_landed(landed_events(spark, base_dir, signals))
+
+
+def ingest_landed(raw: DataFrame) -> DataFrame:
+    """``ingest_events`` over landed rows (source, table_modality, file_name, line_no, value, landed_at)."""
+    lines = _latest_keyed(raw)
     return lines.where(F.col("value").isNotNull()).select(
         "modality", "id", "session", "task", "line_no",
         F.col("value").alias("epoch"), "landed_at",
