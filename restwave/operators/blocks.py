@@ -38,3 +38,10 @@ def halo_blocks(block: str, next_epoch: str, reach: int, block_samples: int) ->
     return F.when(F.col(next_epoch).isNotNull() & (hi >= lo), F.sequence(lo, hi)).otherwise(
         F.array().cast("array<bigint>")
     )
+
+
+def bounded_halo_blocks(block: str, epoch: str, reach: int, block_samples: int) -> Column:
+    """Later blocks whose ``reach`` samples before their start contain this row, as an array."""
+    hi = F.expr(f"(`{epoch}` + {int(reach)} - 1) div {int(block_samples)}")
+    lo = F.col(block) + F.lit(1)
+    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))

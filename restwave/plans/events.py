@@ -498,3 +498,53 @@ def rejection_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejection_reasons_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised rejection phrases per signal with line, recording and reviewer counts."""
     return rejection_reasons(read_rejections(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# caller-supplied statistics and transforms
+
+
+def rolling_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing 30-second maximum rate at every event, skipping NULL rates and propagating them.
+
+    An example of turning a reducer into a trailing sample-window statistic with
+    ``operators.per_recording.rolling_aggregate``.
+    """
+    from restwave.operators.per_recording import rolling_aggregate as rolled
+
+    ingested = ev_src.ingest_events(spark, base_dir)
+    parts = []
+    for s in SIGNALS:
+        rates = signal_rates(ingested, s).select(*RECORDING, "epoch", "bpm")
+        skip = rolled(rates, "bpm", F.max, s.window, RECORDING, True, "max_bpm_30s")
+        keep = rolled(rates, "bpm", F.max, s.window, RECORDING, False, "max_bpm_30s_strict")
+        parts.append(skip.join(keep.select(*RECORDING, "epoch", "max_bpm_30s_strict"), [*RECORDING, "epoch"]))
+    return _stack(parts).select(*RECORDING, "epoch", "bpm", "max_bpm_30s", "max_bpm_30s_strict")
+
+
+def trailing_event_count(window: int):
+    """A pandas transform: number of events in the trailing window of each event."""
+    import numpy as np
+    import pandas as pd
+
+    def transform(pdf: pd.DataFrame) -> pd.DataFrame:
+        e = pdf["epoch"].to_numpy()
+        first = np.searchsorted(e, e - window, side="right")
+        out = pdf[["modality", "id", "session", "epoch"]].copy()
+        out["n_events_30s"] = (np.arange(len(e)) - first + 1).astype("int64")
+        return out
+
+    return transform
+
+
+def apply_per_recording(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply a caller's pandas transform (here: trailing 30-second event counts) to every recording."""
+    from restwave.operators.per_recording import apply_per_recording as apply
+
+    ingested = ev_src.ingest_events(spark, base_dir)
+    schema = "modality string, id bigint, session int, epoch bigint, n_events_30s bigint"
+    parts = []
+    for s in SIGNALS:
+        series = _signal_series(ingested, s)
+        parts.append(apply(series, trailing_event_count(s.window), schema, s.window - 1, RECORDING))
+    return _stack(parts)
