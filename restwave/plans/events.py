@@ -24,7 +24,7 @@ from restwave.config import (
 from restwave.functions.conditions import condition_label, crossover_condition, mask_outside, positive_log, within
 from restwave.operators.rates import event_rates as rates_of
 from restwave.operators.rolling import rolling_summary, tick_points
-from restwave.session import run_dir
+from restwave.session import cut_lineage, run_dir
 from restwave.sources import events as ev_src
 from restwave.sources.designs import pilot_orders
 from restwave.sources.rejections import read_rejections, rejected_keys, rejection_audit, rejection_reasons
@@ -165,7 +165,9 @@ def _rolling_all(
 ) -> DataFrame:
     parts = []
     for s in signals:
-        rates = signal_rates(ingested, s, block_samples)
+        # Rates feed the event rows, the halo rows, the partition list and the
+        # tick list; materialise them once instead of recomputing them for each.
+        rates = cut_lineage(signal_rates(ingested, s, block_samples))
         rate_column = "bpm"
         if rate_mask:
             rates = rates.withColumn("bpm_masked", mask_outside(F.col("bpm"), s.plausible_lo, s.plausible_hi))
@@ -234,10 +236,12 @@ def observed_of(
 def run_prepare_events(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Whole event job: write raw and clean observed and tick tables, partitioned by modality.
 
-    The rolling pass runs once; its output is written, then split into the four
-    tables. Quarantine tables for malformed names and blank values are written too.
+    Landed rows are de-duplicated once (with both quarantines written beside
+    them); the rolling pass runs once and is written, then split into the four
+    tables.
     """
-    rolled = observed_and_ticks(spark, base_dir)
+    ingested = ev_src.lines_to_events(ev_src.stage_event_lines(spark, base_dir, out_dir))
+    rolled = observed_of(ingested, read_table(spark, base_dir, "pilot_design"))
     stage = f"{out_dir}/_rolled"
     write_table(rolled, stage, ["modality"])
     staged = spark.read.parquet(stage)
@@ -249,11 +253,10 @@ def run_prepare_events(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     paths = {}
     for name, df in (("observed", observed), ("summary30s", ticks)):
         write_table(df, f"{out_dir}/{name}", ["modality"])
-        write_table(df.join(rejected, RECORDING, "left_anti"), f"{out_dir}/{name}_clean", ["modality"])
+        raw_table = spark.read.parquet(f"{out_dir}/{name}")
+        write_table(raw_table.join(rejected, RECORDING, "left_anti"), f"{out_dir}/{name}_clean", ["modality"])
         paths[name] = f"{out_dir}/{name}"
         paths[f"{name}_clean"] = f"{out_dir}/{name}_clean"
-    write_table(ev_src.quarantine_event_files(spark, base_dir), f"{out_dir}/quarantine/bad_names")
-    write_table(ev_src.blank_value_lines(spark, base_dir), f"{out_dir}/quarantine/blank_values")
     return paths
 
 
@@ -268,7 +271,8 @@ def prepare_event_observed(spark: SparkSession, base_dir: str, out_dir: str | No
 
 def run_prepare_ticks(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write raw and clean tick tables (statistics every 30 s), partitioned by modality."""
-    ticks = observed_and_ticks(spark, base_dir, with_events=False).select(
+    ingested = ev_src.lines_to_events(ev_src.stage_event_lines(spark, base_dir, out_dir))
+    ticks = observed_of(ingested, read_table(spark, base_dir, "pilot_design"), with_events=False).select(
         *RECORDING, "sleepy", "time", "epoch", *STATS
     )
     write_table(ticks, f"{out_dir}/summary30s", ["modality"])

@@ -87,10 +87,11 @@ def latest_lines(df: DataFrame, keys: list[str], value_columns: list[str]) -> Da
     return df.groupBy(*keys).agg(F.max("landed_at").alias("landed_at"), *aggs)
 
 
-def _latest_keyed(raw: DataFrame) -> DataFrame:
+def _latest_keyed(raw: DataFrame, names: DataFrame | None = None) -> DataFrame:
     lines = latest_lines(raw, ["source", "file_name", "line_no"], ["value"])
-    names = event_file_names(raw).where("valid_name").drop("table_modality", "valid_name")
-    return lines.join(names, ["source", "file_name"])
+    names = event_file_names(raw) if names is None else names
+    valid = names.where("valid_name").drop("table_modality", "valid_name")
+    return lines.join(valid, ["source", "file_name"])
 
 
 def valid_event_lines(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFrame:
@@ -128,8 +129,13 @@ def recordings(ingested: DataFrame) -> DataFrame:
 
 def quarantine_event_files(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFrame:
     """Landed event files whose names cannot be keyed, with row counts, for follow-up."""
-    raw = landed_events(spark, base_dir, signals)
-    bad = event_file_names(raw).where(~F.col("valid_name")).select("source", "file_name")
+    return quarantine_landed(landed_events(spark, base_dir, signals))
+
+
+def quarantine_landed(raw: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """``quarantine_event_files`` over landed rows, optionally with their parsed name table."""
+    names = event_file_names(raw) if names is None else names
+    bad = names.where(~F.col("valid_name")).select("source", "file_name")
     counts = raw.groupBy("source", "file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("line_no").alias("n_lines"),
@@ -144,13 +150,36 @@ def blank_value_lines(spark: SparkSession, base_dir: str, signals=SIGNALS) -> Da
     return valid_event_lines(spark, base_dir, signals).where(F.col("value").isNull())
 
 
+def stage_event_lines(spark: SparkSession, base_dir: str, out_dir: str, signals=SIGNALS) -> DataFrame:
+    """Write the latest delivery of every validly named line (blanks included) and both quarantines.
+
+    The lines table is written once, partitioned by modality; the event table,
+    the blank-value quarantine and everything downstream read it back instead of
+    de-duplicating the landed rows again. Returns the written lines.
+    """
+    raw = landed_events(spark, base_dir, signals)
+    names = event_file_names(raw)
+    path = f"{out_dir}/_lines"
+    write_table(_latest_keyed(raw, names), path, ["modality"])
+    lines = spark.read.parquet(path)
+    write_table(quarantine_landed(raw, names), f"{out_dir}/quarantine/bad_names")
+    write_table(lines.where(F.col("value").isNull()), f"{out_dir}/quarantine/blank_values")
+    return lines
+
+
+def lines_to_events(lines: DataFrame) -> DataFrame:
+    """The keyed event table from latest lines: rows with a value, value as ``epoch``."""
+    return lines.where(F.col("value").isNotNull()).select(
+        "modality", "id", "session", "task", "line_no", F.col("value").alias("epoch"), "landed_at"
+    )
+
+
 def run_event_ingest(spark: SparkSession, base_dir: str, out_dir: str, signals=SIGNALS) -> str:
     """Write the event table partitioned by modality, plus both quarantine tables.
 
     Returns the path of the event table.
     """
     events_path = f"{out_dir}/events"
-    write_table(ingest_events(spark, base_dir, signals), events_path, ["modality"])
-    write_table(quarantine_event_files(spark, base_dir, signals), f"{out_dir}/quarantine/bad_names")
-    write_table(blank_value_lines(spark, base_dir, signals), f"{out_dir}/quarantine/blank_values")
+    lines = stage_event_lines(spark, base_dir, out_dir, signals)
+    write_table(lines_to_events(lines), events_path, ["modality"])
     return events_path
