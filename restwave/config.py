@@ -62,3 +62,8 @@ DOUBLE_TRIGGER_SAMPLES = 5
 # Long recordings are cut into blocks of this many samples, so that no single
 # recording has to be ordered inside one task. Must be at least two windows.
 DEFAULT_BLOCK_SAMPLES = 1 << 20
+
+# Lookup tables (file names, design lists, rejection keys) are broadcast to
+# every task only when they hold at most this many rows; larger ones are
+# joined with a shuffle, where adaptive execution splits skewed partitions.
+BROADCAST_MAX_ROWS = 100_000

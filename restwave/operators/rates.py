@@ -25,8 +25,14 @@ RECORDING = ["modality", "id", "session"]
 def event_neighbours(
     events: DataFrame, keys: list[str] = RECORDING, block_samples: int = DEFAULT_BLOCK_SAMPLES
 ) -> DataFrame:
-    """Add ``block``, ``prev1``, ``prev2`` (previous two events) and ``next_epoch`` to distinct events."""
+    """Add ``block``, ``prev1``, ``prev2`` (previous two events) and ``next_epoch`` to distinct events.
+
+    ``events`` may repeat an event; repeats are dropped. Rows are shuffled once,
+    by recording and block: that partitioning serves both the de-duplication
+    and the ordering within blocks.
+    """
     ev = events.select(*keys, "epoch").withColumn("block", block_of("epoch", block_samples))
+    ev = ev.repartition(*keys, "block").dropDuplicates([*keys, "block", "epoch"])
     w = Window.partitionBy(*keys, "block").orderBy("epoch")
     ev = ev.select(
         *keys, "block", "epoch",
@@ -46,7 +52,9 @@ def event_neighbours(
         F.coalesce(F.lag("tail2", 1).over(wb), F.lag("tail1", 2).over(wb)).alias("c2"),
         F.lead("head", 1).over(wb).alias("cn"),
     )
-    joined = ev.join(carry, [*keys, "block"], "left")
+    # Every block of ``ev`` has its summary row, so an inner join keeps all
+    # events; unlike an outer join it lets both sides share one shuffle of ``ev``.
+    joined = ev.join(carry, [*keys, "block"])
     prev2 = (
         F.when(F.col("p1").isNull(), F.col("c2"))
         .when(F.col("p2").isNull(), F.col("c1"))
@@ -84,7 +92,7 @@ def rates_from_neighbours(df: DataFrame, hz: int) -> DataFrame:
 def event_rates(
     events: DataFrame, hz: int, keys: list[str] = RECORDING, block_samples: int = DEFAULT_BLOCK_SAMPLES
 ) -> DataFrame:
-    """Rates per event of distinct events ``keys + epoch`` of one signal sampled at ``hz``.
+    """Rates per distinct event ``keys + epoch`` of one signal sampled at ``hz``.
 
     Returns ``keys, block, epoch, prev_epoch, next_epoch, time, time_delta, bpm,
     bpm_auc_epoch, bpm_auc_1sec``.

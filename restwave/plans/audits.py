@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restwave.config import FRAME_SESSION_OFFSET, SIGNALS
+from restwave.operators.joins import join_lookup
 from restwave.sources import events as ev_src
 from restwave.sources import frames as fr_src
 from restwave.sources.designs import harmonise, read_designs
@@ -75,7 +76,7 @@ def _recording_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """(signal, id, session) of validly named files with at least one row."""
     raw = ev_src.landed_events(spark, base_dir)
     names = ev_src.event_file_names(raw).where("valid_name")
-    files = raw.select("source", "file_name").distinct().join(names, ["source", "file_name"])
+    files = join_lookup(raw.select("source", "file_name").distinct(), names, ["source", "file_name"])
     events = files.select(F.col("modality").alias("signal"), "id", "session")
     fr = fr_src.frame_file_names(fr_src.landed_frames(spark, base_dir)).where("valid_name")
     frames = fr.select(
@@ -113,7 +114,7 @@ def approx_distinct_subjects(spark: SparkSession, base_dir: str, rsd: float = 0.
     ev = ev_src.keyed_rows(ev_src.landed_events(spark, base_dir)).select("source", "id", "session", "landed_at")
     raw_frames = fr_src.landed_frames(spark, base_dir)
     names = fr_src.frame_file_names(raw_frames).where("valid_name").select("file_name", "id", "scan_session")
-    fr = raw_frames.join(names, "file_name").select(
+    fr = join_lookup(raw_frames, names, "file_name").select(
         F.lit("confound_frames").alias("source"), "id", F.col("scan_session").alias("session"), "landed_at"
     )
     rows = ev.unionByName(fr)

@@ -23,6 +23,7 @@ from restwave.config import (
 )
 from restwave.functions.conditions import condition_label, crossover_condition, mask_outside, positive_log, within
 from restwave.operators.rates import event_rates as rates_of
+from restwave.operators.joins import join_lookup
 from restwave.operators.rolling import rolling_summary, tick_points
 from restwave.session import cut_lineage, run_dir
 from restwave.sources import events as ev_src
@@ -56,19 +57,24 @@ def all_rates(ingested: DataFrame, block_samples: int = DEFAULT_BLOCK_SAMPLES) -
 def recording_sleepy(recs: DataFrame, pilot: DataFrame, session_offset: int = 0) -> DataFrame:
     """Attach ``order`` and ``sleepy`` to recordings keyed by (…, id, session)."""
     orders = pilot_orders(pilot)
-    joined = recs.join(orders, "id", "left")
+    joined = join_lookup(recs, orders, "id", "left")
     return joined.withColumn(
         "sleepy", crossover_condition(F.col("session") + F.lit(int(session_offset)), F.col("order"))
     )
 
 
+def _with_sleepy(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """Add ``sleepy`` to rows keyed by recording, from the design lookup (no join on recordings)."""
+    return recording_sleepy(rows, read_table(spark, base_dir, "pilot_design")).drop("order")
+
+
 def _sleepy_table(spark: SparkSession, base_dir: str, ingested: DataFrame) -> DataFrame:
     recs = ev_src.recordings(ingested)
     return recording_sleepy(recs, read_table(spark, base_dir, "pilot_design")).select(*RECORDING, "sleepy")
 
 
 def _clean(df: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
-    return df.join(rejected_keys(read_rejections(spark, base_dir)), RECORDING, "left_anti")
+    return join_lookup(df, rejected_keys(read_rejections(spark, base_dir)), RECORDING, "left_anti")
 
 
 # ---------------------------------------------------------------------------
@@ -229,8 +235,10 @@ def observed_of(
     )
     if not with_events:
         rolled = rolled.where("is_tick")
-    sleepy = recording_sleepy(ev_src.recordings(ingested), pilot).select(*RECORDING, "sleepy")
-    return rolled.join(sleepy, RECORDING, "left")
+    # The condition depends only on the subject's order and the session, so it is
+    # attached per row from the (size-checked) design lookup, never by a join
+    # keyed on recordings, which would put a long recording into one task.
+    return recording_sleepy(rolled, pilot).drop("order")
 
 
 def run_prepare_events(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -254,7 +262,7 @@ def run_prepare_events(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     for name, df in (("observed", observed), ("summary30s", ticks)):
         write_table(df, f"{out_dir}/{name}", ["modality"])
         raw_table = spark.read.parquet(f"{out_dir}/{name}")
-        write_table(raw_table.join(rejected, RECORDING, "left_anti"), f"{out_dir}/{name}_clean", ["modality"])
+        write_table(join_lookup(raw_table, rejected, RECORDING, "left_anti"), f"{out_dir}/{name}_clean", ["modality"])
         paths[name] = f"{out_dir}/{name}"
         paths[f"{name}_clean"] = f"{out_dir}/{name}_clean"
     return paths
@@ -278,7 +286,7 @@ def run_prepare_ticks(spark: SparkSession, base_dir: str, out_dir: str) -> dict[
     write_table(ticks, f"{out_dir}/summary30s", ["modality"])
     raw = spark.read.parquet(f"{out_dir}/summary30s")
     rejected = rejected_keys(read_rejections(spark, base_dir))
-    write_table(raw.join(rejected, RECORDING, "left_anti"), f"{out_dir}/summary30s_clean", ["modality"])
+    write_table(join_lookup(raw, rejected, RECORDING, "left_anti"), f"{out_dir}/summary30s_clean", ["modality"])
     return {"summary30s": f"{out_dir}/summary30s", "summary30s_clean": f"{out_dir}/summary30s_clean"}
 
 
@@ -374,7 +382,7 @@ def rate_traces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rate over time per clean recording, raw and masked to the plausible range, on a log scale."""
     ingested = _clean(ev_src.ingest_events(spark, base_dir), spark, base_dir)
     rates = all_rates(ingested).where(F.col("bpm").isNotNull())
-    rates = rates.join(_sleepy_table(spark, base_dir, ingested), RECORDING, "left")
+    rates = _with_sleepy(spark, base_dir, rates)
     lo, hi = _plausible()
     bpm_filter = F.when((F.col("bpm") >= lo) & (F.col("bpm") <= hi), F.col("bpm"))
     label = F.coalesce(condition_label(F.col("sleepy")), F.lit("unknown"))
@@ -431,7 +439,7 @@ def _hz_col(modality_col: str = "modality"):
 def subject_condition_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean plausible rate per subject and condition over clean recordings, and the paired difference."""
     ingested = _clean(ev_src.ingest_events(spark, base_dir), spark, base_dir)
-    rates = all_rates(ingested).join(_sleepy_table(spark, base_dir, ingested), RECORDING, "left")
+    rates = _with_sleepy(spark, base_dir, all_rates(ingested))
     lo, hi = _plausible()
     ok = (F.col("bpm") >= lo) & (F.col("bpm") <= hi)
     full = ok & (F.col("sleepy") == 0)
@@ -460,7 +468,7 @@ def overnight_hourly(spark: SparkSession, base_dir: str, file_name: str = OVERNI
     events = lines.where(F.col("value") >= 1).select(
         F.lit("cardiac").alias("modality"), F.lit(0).cast("bigint").alias("id"), F.lit(0).alias("session"),
         F.col("value").alias("epoch"),
-    ).distinct()
+    )
     rates = rates_of(events, SIGNALS[0].hz)
     hour = F.expr("(epoch - 1) div 360000")
     implausible = ~within(F.col("bpm"), SIGNALS[0].plausible_lo, SIGNALS[0].plausible_hi)
@@ -476,7 +484,7 @@ def overnight_hourly(spark: SparkSession, base_dir: str, file_name: str = OVERNI
 def approx_rate_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th rate percentiles per signal and condition, clean recordings."""
     ingested = _clean(ev_src.ingest_events(spark, base_dir), spark, base_dir)
-    rates = all_rates(ingested).join(_sleepy_table(spark, base_dir, ingested), RECORDING, "left")
+    rates = _with_sleepy(spark, base_dir, all_rates(ingested))
     q = F.percentile_approx("bpm", [0.05, 0.5, 0.95], accuracy)
     agg = rates.groupBy("modality", "sleepy").agg(F.count("bpm").alias("n_rates"), q.alias("q"))
     return agg.select(
@@ -493,7 +501,7 @@ def rejection_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which rejections hit a landed recording, which hit nothing, which were entered twice."""
     raw = ev_src.landed_events(spark, base_dir)
     names = ev_src.event_file_names(raw).where("valid_name")
-    recs = raw.select("source", "file_name").distinct().join(names, ["source", "file_name"]).select(*RECORDING).distinct()
+    recs = join_lookup(raw.select("source", "file_name").distinct(), names, ["source", "file_name"]).select(*RECORDING).distinct()
     lines = ev_src.valid_event_lines(spark, base_dir)
     counts = lines.groupBy(*RECORDING).agg(F.count_distinct("value").alias("n_events"))
     return rejection_audit(read_rejections(spark, base_dir), recs, counts)

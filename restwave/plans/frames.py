@@ -15,6 +15,7 @@ from restwave.config import (
 )
 from restwave.functions.conditions import condition_label, crossover_condition
 from restwave.operators.histogram import histogram
+from restwave.operators.joins import join_lookup
 from restwave.operators.screening import group_means, model_frame, screen
 from restwave.session import run_dir
 from restwave.sources import frames as fr_src
@@ -50,7 +51,7 @@ def label_frames(frames: DataFrame, design: DataFrame) -> DataFrame:
     """Study session (scanner number minus 1), randomization and sleepy for keyed frames."""
     session = F.col("scan_session") + F.lit(FRAME_SESSION_OFFSET)
     withkeys = frames.withColumn("session", session.cast("int"))
-    joined = withkeys.join(design.select("id", "randomization"), "id", "left")
+    joined = join_lookup(withkeys, design.select("id", "randomization"), "id", "left")
     return joined.withColumn("sleepy", crossover_condition(F.col("session"), F.col("randomization")))
 
 

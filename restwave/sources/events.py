@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from restwave.config import SIGNALS, Signal
 from restwave.functions.names import event_name_keys
+from restwave.operators.joins import join_lookup
 from restwave.session import cut_lineage
 from restwave.sources.tables import read_table, write_table
 
@@ -72,7 +73,7 @@ def event_file_names(raw: DataFrame) -> DataFrame:
 def keyed_rows(raw: DataFrame) -> DataFrame:
     """Landed rows of validly named files with their keys."""
     names = event_file_names(raw).where("valid_name").drop("table_modality", "valid_name")
-    return raw.join(names, ["source", "file_name"])
+    return join_lookup(raw, names, ["source", "file_name"])
 
 
 def latest_lines(df: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
@@ -91,7 +92,7 @@ def _latest_keyed(raw: DataFrame, names: DataFrame | None = None) -> DataFrame:
     lines = latest_lines(raw, ["source", "file_name", "line_no"], ["value"])
     names = event_file_names(raw) if names is None else names
     valid = names.where("valid_name").drop("table_modality", "valid_name")
-    return lines.join(valid, ["source", "file_name"])
+    return join_lookup(lines, valid, ["source", "file_name"])
 
 
 def valid_event_lines(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFrame:
@@ -118,8 +119,12 @@ def ingest_landed(raw: DataFrame) -> DataFrame:
 
 
 def event_series(ingested: DataFrame) -> DataFrame:
-    """Distinct event sample indices >= 1 per recording: (modality, id, session, epoch)."""
-    return ingested.where(F.col("epoch") >= 1).select(*RECORDING, "epoch").distinct()
+    """Event sample indices >= 1 per recording: (modality, id, session, epoch).
+
+    Repeated indices are kept here; the rate operator drops them in the same
+    shuffle that orders each recording.
+    """
+    return ingested.where(F.col("epoch") >= 1).select(*RECORDING, "epoch")
 
 
 def recordings(ingested: DataFrame) -> DataFrame:
@@ -142,7 +147,7 @@ def quarantine_landed(raw: DataFrame, names: DataFrame | None = None) -> DataFra
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
-    return counts.join(bad, ["source", "file_name"], "left_semi")
+    return join_lookup(counts, bad, ["source", "file_name"], "left_semi")
 
 
 def blank_value_lines(spark: SparkSession, base_dir: str, signals=SIGNALS) -> DataFrame:

@@ -13,6 +13,7 @@ from restwave.functions.conditions import lenient_number
 from restwave.functions.names import frame_name_keys
 from restwave.sources.events import latest_lines
 from restwave.session import cut_lineage
+from restwave.operators.joins import join_lookup
 from restwave.sources.tables import read_table, write_table
 
 FRAME_VALUES = ["global_signal", "framewise_displacement", "dvars", "csf", "white_matter", "trans_x", "rot_z"]
@@ -53,7 +54,7 @@ def ingest_frames(raw: DataFrame) -> DataFrame:
     )
     lines = latest_lines(typed, ["file_name", "line_no"], FRAME_VALUES)
     names = frame_file_names(raw).where("valid_name").select("file_name", "id", "scan_session")
-    return lines.join(names, "file_name").select(
+    return join_lookup(lines, names, "file_name").select(
         "id", "scan_session", F.col("line_no").cast("int").alias("time"), *FRAME_VALUES, "landed_at",
     )
 
@@ -67,7 +68,7 @@ def quarantine_frame_files(raw: DataFrame) -> DataFrame:
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
-    return counts.join(bad, "file_name", "left_semi")
+    return join_lookup(counts, bad, "file_name", "left_semi")
 
 
 def run_frame_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restwave.functions.conditions import normalise_space
+from restwave.operators.joins import join_lookup
 from restwave.sources.tables import read_table
 
 # A rejection phrase ends with an optional "(see notes)" marker and trailing dots or ellipses.
@@ -26,7 +27,7 @@ def rejected_keys(rejected: DataFrame) -> DataFrame:
 
 def remove_rejected(df: DataFrame, rejected: DataFrame) -> DataFrame:
     """Anti-join of a table keyed by (modality, id, session) with the rejection list."""
-    return df.join(rejected_keys(rejected), ["modality", "id", "session"], "left_anti")
+    return join_lookup(df, rejected_keys(rejected), ["modality", "id", "session"], "left_anti")
 
 
 def rejection_audit(rejected: DataFrame, recordings: DataFrame, event_counts: DataFrame) -> DataFrame:
