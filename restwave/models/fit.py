@@ -25,10 +25,6 @@ from restwave.models.profiled import PairMoments, optimise, profiled, theta_to_l
 from restwave.session import cut_lineage
 from restwave.models.terms import INTERCEPT, RANDOM_INTERCEPT, ModelSpec, base_columns, term_column
 
-# Largest number of distinct (rows with s = 0, rows with s = 1) subject groups
-# that the driver-side optimiser accepts.
-MAX_COUNT_PAIRS = 200_000
-
 # Relative scale below which a term is treated as constant (and dropped).
 CONSTANT_TOL = 1e-12
 
@@ -182,29 +178,38 @@ def compute_moments(
                 pair_aggs.append(F.sum(F.col(f"r1_{i}") * F.col(f"r1_{j}")).alias(f"d_{i}_{j}"))
             pair_aggs.append(F.sum(F.col(f"r0_{i}") * F.col(f"r1_{j}")).alias(f"b_{i}_{j}"))
     grouped = subjects.groupBy("n0", "n1").agg(*pair_aggs)
-    n_pairs = grouped.count()
-    if n_pairs > MAX_COUNT_PAIRS:
-        raise ValueError(f"{n_pairs} distinct subject count pairs exceed the limit of {MAX_COUNT_PAIRS}")
-    rows = grouped.collect()
-    g = len(rows)
+    pairs = _pair_moments(grouped, p)
+    return Moments(response, kept, group, slope, centre, scale, constant, subjects, pairs)
+
+
+def _pair_moments(grouped: DataFrame, p: int) -> PairMoments:
+    """The count-pair table as arrays, read column-wise through Arrow.
+
+    The table has one row per distinct (rows with s = 0, rows with s = 1) of a
+    subject, so it holds at most ``(m + 1)^2`` rows where ``m`` is the largest
+    number of rows one subject has in one condition (bounded by scan length),
+    however many subjects and rows there are. No row limit applies: the arrays
+    are built with vectorised copies, about ``3 p^2`` doubles per row.
+    """
+    table = grouped.toArrow()
+
+    def column(name: str) -> np.ndarray:
+        return np.asarray(table.column(name).to_numpy(zero_copy_only=False), dtype=float)
+
+    g = table.num_rows
     g00 = np.zeros((g, p, p))
     g01 = np.zeros((g, p, p))
     g11 = np.zeros((g, p, p))
     c = np.zeros((p, p))
-    n0 = np.zeros(g)
-    n1 = np.zeros(g)
-    count = np.zeros(g)
-    for r_i, r in enumerate(rows):
-        n0[r_i], n1[r_i], count[r_i] = r["n0"], r["n1"], r["count"]
-        for i in range(p):
-            for j in range(p):
-                lo, hi = min(i, j), max(i, j)
-                g00[r_i, i, j] = r[f"a_{lo}_{hi}"]
-                g11[r_i, i, j] = r[f"d_{lo}_{hi}"]
-                g01[r_i, i, j] = r[f"b_{i}_{j}"]
-                c[i, j] += r[f"c_{lo}_{hi}"]
-    pairs = PairMoments(n0, n1, count, g00, g01, g11, c)
-    return Moments(response, kept, group, slope, centre, scale, constant, subjects, pairs)
+    for i in range(p):
+        for j in range(i, p):
+            a, d = column(f"a_{i}_{j}"), column(f"d_{i}_{j}")
+            g00[:, i, j] = g00[:, j, i] = a
+            g11[:, i, j] = g11[:, j, i] = d
+            c[i, j] = c[j, i] = float(np.sum(column(f"c_{i}_{j}")))
+        for j in range(p):
+            g01[:, i, j] = column(f"b_{i}_{j}")
+    return PairMoments(column("n0"), column("n1"), column("count"), g00, g01, g11, c)
 
 
 def _rank_keep(m: PairMoments, candidates: list[int]) -> list[int]:
