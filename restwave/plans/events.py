@@ -170,10 +170,12 @@ def _rolling_all(
     signals: tuple[Signal, ...] = SIGNALS,
 ) -> DataFrame:
     parts = []
+    # Rates feed the event rows, the halo rows, the partition list and the tick
+    # list; they are materialised once for all signals (one plan, so the
+    # de-duplication of landed rows is shared) instead of recomputed for each.
+    all_signal_rates = cut_lineage(_stack([signal_rates(ingested, s, block_samples) for s in signals]))
     for s in signals:
-        # Rates feed the event rows, the halo rows, the partition list and the
-        # tick list; materialise them once instead of recomputing them for each.
-        rates = cut_lineage(signal_rates(ingested, s, block_samples))
+        rates = all_signal_rates.where(F.col("modality") == s.modality)
         rate_column = "bpm"
         if rate_mask:
             rates = rates.withColumn("bpm_masked", mask_outside(F.col("bpm"), s.plausible_lo, s.plausible_hi))
