@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -43,6 +44,17 @@ class PairMoments:
     g11: np.ndarray
     c: np.ndarray
 
+    @cached_property
+    def h(self) -> np.ndarray:
+        """Per group, sums of outer products of the whole per-subject column sums."""
+        return self.g00 + self.g01 + np.transpose(self.g01, (0, 2, 1)) + self.g11
+
+    @cached_property
+    def j_sym(self) -> np.ndarray:
+        """Per group, the symmetrised cross term of whole and s = 1 column sums."""
+        j = self.g01 + self.g11
+        return j + np.transpose(j, (0, 2, 1))
+
     @property
     def n_obs(self) -> float:
         return float(np.sum(self.count * (self.n0 + self.n1)))
@@ -66,41 +78,41 @@ def theta_to_lambda(theta: np.ndarray, q: int) -> np.ndarray:
 
 
 def _k_and_logdet(m: PairMoments, lam: np.ndarray):
+    """Per group: ``K = L M^-1 L'`` and ``log det M`` with ``M = L' Z'Z L + I``.
+
+    ``Z'Z`` is ``[[n, n1], [n1, n1]]``; for the lower-triangular 2 x 2 factor
+    the products are written out, which is much faster than general tensor
+    contractions inside the optimiser.
+    """
     n = m.n0 + m.n1
     if lam.shape == (1, 1):
         l2 = lam[0, 0] ** 2
         mm = l2 * n + 1.0
         k = l2 / mm
         return k[:, None, None], np.log(mm)
-    a = np.zeros((len(n), 2, 2))
-    a[:, 0, 0] = n
-    a[:, 0, 1] = m.n1
-    a[:, 1, 0] = m.n1
-    a[:, 1, 1] = m.n1
-    mm = np.einsum("ji,gjk,kl->gil", lam, a, lam) + np.eye(2)
-    det = mm[:, 0, 0] * mm[:, 1, 1] - mm[:, 0, 1] * mm[:, 1, 0]
-    inv = np.empty_like(mm)
-    inv[:, 0, 0] = mm[:, 1, 1] / det
-    inv[:, 1, 1] = mm[:, 0, 0] / det
-    inv[:, 0, 1] = -mm[:, 0, 1] / det
-    inv[:, 1, 0] = -mm[:, 1, 0] / det
-    k = np.einsum("ij,gjk,lk->gil", lam, inv, lam)
+    l00, l10, l11 = lam[0, 0], lam[1, 0], lam[1, 1]
+    n1 = m.n1
+    b00 = n * l00 + n1 * l10
+    b10 = n1 * (l00 + l10)
+    b11 = n1 * l11
+    m00 = l00 * b00 + l10 * b10 + 1.0
+    m01 = l00 * b11 + l10 * b11
+    m11 = l11 * b11 + 1.0
+    det = m00 * m11 - m01 * m01
+    i00, i01, i11 = m11 / det, -m01 / det, m00 / det
+    k = np.empty((len(n), 2, 2))
+    k[:, 0, 0] = l00 * l00 * i00
+    k[:, 0, 1] = k[:, 1, 0] = l00 * (i00 * l10 + i01 * l11)
+    k[:, 1, 1] = l10 * l10 * i00 + 2.0 * l10 * l11 * i01 + l11 * l11 * i11
     return k, np.log(det)
 
 
 def reduced_s(m: PairMoments, lam: np.ndarray):
     """``S = C - sum B'KB`` and ``sum log det M`` for a relative factor ``lam``."""
     k, logdet = _k_and_logdet(m, lam)
-    h = m.g00 + m.g01 + np.transpose(m.g01, (0, 2, 1)) + m.g11
-    if lam.shape == (1, 1):
-        corr = np.einsum("g,gab->ab", k[:, 0, 0], h)
-    else:
-        j = m.g01 + m.g11
-        corr = (
-            np.einsum("g,gab->ab", k[:, 0, 0], h)
-            + np.einsum("g,gab->ab", k[:, 0, 1], j + np.transpose(j, (0, 2, 1)))
-            + np.einsum("g,gab->ab", k[:, 1, 1], m.g11)
-        )
+    corr = np.tensordot(k[:, 0, 0], m.h, axes=1)
+    if lam.shape != (1, 1):
+        corr = corr + np.tensordot(k[:, 0, 1], m.j_sym, axes=1) + np.tensordot(k[:, 1, 1], m.g11, axes=1)
     s = m.c - corr
     return s, float(np.sum(m.count * logdet))
 
