@@ -559,6 +559,6 @@ def apply_per_recording(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = "modality string, id bigint, session int, epoch bigint, n_events_30s bigint"
     parts = []
     for s in SIGNALS:
-        series = _signal_series(ingested, s)
+        series = _signal_series(ingested, s).distinct()
         parts.append(apply(series, trailing_event_count(s.window), schema, s.window - 1, RECORDING))
     return _stack(parts)

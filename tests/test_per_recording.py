@@ -54,3 +54,30 @@ def test_apply_per_recording_matches_brute_force(spark, block):
     assert len(got) == len(out) == len(rows)
     for _, rid, _, e in rows:
         assert got[(rid, e)] == sum(1 for (_, r2, _, e2) in rows if r2 == rid and e - W < e2 <= e)
+
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_apply_per_recording_job_counts_each_distinct_event_once(spark, data_root, folder):
+    """The job gives one row per distinct event, counted as a built-in range window counts."""
+    import os
+
+    from pyspark.sql import Window
+
+    from restwave.config import SIGNALS
+    from restwave.plans import events
+
+    base = os.path.join(data_root, folder)
+    keys = ["modality", "id", "session", "epoch"]
+    got = events.apply_per_recording(spark, base)
+    rates = events.event_rates(spark, base).select(*keys)
+    by_rec = Window.partitionBy("modality", "id", "session").orderBy("epoch")
+    want = None
+    for s in SIGNALS:
+        part = rates.where(F.col("modality") == s.modality).withColumn(
+            "n_events_30s", F.count(F.lit(1)).over(by_rec.rangeBetween(-(s.window - 1), 0))
+        )
+        want = part if want is None else want.unionByName(part)
+    assert got.count() == rates.count()
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
