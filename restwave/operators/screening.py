@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from restwave.config import MOTION_CENSOR_LIMIT, MOTION_FLAG_LIMIT, PHASE_BOUNDARY_FRAME
 from restwave.functions.conditions import condition_label, positive_log
+from restwave.operators.joins import sized_lookup
+from restwave.session import cut_lineage
 
 
 def screen(frames: DataFrame, limit: float = MOTION_FLAG_LIMIT) -> DataFrame:
@@ -41,8 +43,15 @@ def group_means(frames: DataFrame) -> DataFrame:
 
 
 def attach_group_means(frames: DataFrame) -> DataFrame:
-    """Join the (id, sleepy) means back onto every frame; a NULL sleepy matches NULL."""
+    """Join the (id, sleepy) means back onto every frame; a NULL sleepy matches NULL.
+
+    The means (one row per subject and condition) are materialised in the
+    shared folder, so their size is known cheaply; they are broadcast when
+    proven small, and the frames of a subject with very many frames then never
+    meet in one task.
+    """
     means = group_means(frames).withColumnRenamed("id", "_gid").withColumnRenamed("sleepy", "_gsleepy")
+    means = sized_lookup(cut_lineage(means))
     cond = (F.col("id") == F.col("_gid")) & F.col("sleepy").eqNullSafe(F.col("_gsleepy"))
     return frames.join(means, cond, "left").drop("_gid", "_gsleepy", "n_frames")
 
