@@ -32,18 +32,23 @@ def event_neighbours(
     and the ordering within blocks.
     """
     ev = events.select(*keys, "epoch").withColumn("block", block_of("epoch", block_samples))
+    # Stated explicitly so both uses of ``ev`` below plan the same shuffle and
+    # Spark runs it once.
+    ev = ev.where(F.col("block").isNotNull())
     ev = ev.repartition(*keys, "block").dropDuplicates([*keys, "block", "epoch"])
     w = Window.partitionBy(*keys, "block").orderBy("epoch")
+    whole_block = Window.partitionBy(*keys, "block")
     ev = ev.select(
         *keys, "block", "epoch",
         F.lag("epoch", 1).over(w).alias("p1"),
         F.lag("epoch", 2).over(w).alias("p2"),
         F.lead("epoch", 1).over(w).alias("n1"),
+        F.min("epoch").over(whole_block).alias("head"),
     )
-    per_block = ev.groupBy(*keys, "block").agg(
-        F.min("epoch").alias("head"),
-        F.max("epoch").alias("tail1"),
-        F.max(F.when(F.col("n1").isNull(), F.col("p1"))).alias("tail2"),
+    # The last event of each block carries the block's summary: its first
+    # event, its last event and the one before.
+    per_block = ev.where(F.col("n1").isNull()).select(
+        *keys, "block", "head", F.col("epoch").alias("tail1"), F.col("p1").alias("tail2")
     )
     wb = Window.partitionBy(*keys).orderBy("block")
     carry = per_block.select(
@@ -52,8 +57,7 @@ def event_neighbours(
         F.coalesce(F.lag("tail2", 1).over(wb), F.lag("tail1", 2).over(wb)).alias("c2"),
         F.lead("head", 1).over(wb).alias("cn"),
     )
-    # Every block of ``ev`` has its summary row, so an inner join keeps all
-    # events; unlike an outer join it lets both sides share one shuffle of ``ev``.
+    # Every block of ``ev`` has its summary row, so an inner join keeps all events.
     joined = ev.join(carry, [*keys, "block"])
     prev2 = (
         F.when(F.col("p1").isNull(), F.col("c2"))
