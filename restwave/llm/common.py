@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,4 +36,21 @@ def text_or_empty(column: str = "text") -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    only_ascii = F.length(text) == F.octet_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` as (row_id, row, text), written to the shared folder so that the numbers stay.
+
+    ``row`` holds all columns, so their names never clash with those of an operator.
+    """
+    rows = documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"), "text")
+    return stored(rows, "documents")
