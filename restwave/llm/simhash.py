@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restwave.llm.common import read_table, stored, text_or_empty
+from restwave.llm.common import numbered, read_table, stored, text_or_empty
 from restwave.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -159,6 +159,14 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     return prints.join(lookup, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, repeated rows included."""
+    rows = numbered(documents)
+    grouped = group_near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), shingle_words)
+    others = grouped.where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(others, "row_id", "left_anti").select("row.*")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint, in hexadecimal digits, and near-duplicate group of every document."""
     grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
