@@ -15,6 +15,7 @@ and letters that stand alone in a row are read as one word.
 from __future__ import annotations
 
 import collections
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,10 +27,12 @@ from restwave.llm.common import read_table, text_or_empty
 
 DECAY = 0.6
 GAPS = [(a, b) for a in range(3) for b in range(3) if a + b <= 2]
-MAX_TRAINING_TEXTS = 6000
+MAX_TRAINING_TEXTS = 4000
 MAX_TRAINING_CHARS = 20_000
-LANDMARKS = 150
-MAX_OTHER_WORDS = 60_000
+LANDMARKS = 320
+TEXTS_AT_A_TIME = 200
+# Clean words to start from, and those added in each round because they still look like insults.
+OTHER_WORDS, ADDED_WORDS, ROUNDS = 10_000, 5_000, 4
 PENALTY = 0.02
 # An insult stands in at least so many toxic texts, of which each clean text with it cancels some.
 LEAST_EVIDENCE, CLEAN_COST = 5, 3
@@ -118,13 +121,28 @@ def apply_table(words: Words, table: np.ndarray) -> np.ndarray:
     return total / norms(words.sizes)
 
 
-def word_tables(names: list[str]) -> np.ndarray:
-    """Unit vector of each name as a row over all letter triples."""
+def vectors(names: list[str], columns: np.ndarray) -> np.ndarray:
+    """Subsequence weights of each name for the triples numbered in ``columns``; -1 leaves a triple out."""
     words = from_spelling(names)
-    out = np.zeros((len(names), LETTERS**3))
+    out = np.zeros((len(names), columns.max() + 1), dtype=np.float32)
     for code, word, weight in triples(words):
-        np.add.at(out, (words.text[word], code), weight)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+        used = columns[code] >= 0
+        np.add.at(out, (word[used], columns[code][used]), np.float32(weight))
+    return out / norms(words.sizes)[:, None].astype(np.float32)
+
+
+def likeness(names: list[str], landmarks: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Kernel of every name with every landmark."""
+    parts = [vectors(names[i : i + 500], columns) @ landmarks.T for i in range(0, len(names), 500)]
+    return np.concatenate(parts)
+
+
+def number_triples(names: list[str]) -> np.ndarray:
+    """A column for each triple that occurs in ``names``, -1 for others."""
+    columns = np.full(LETTERS**3, -1)
+    seen = np.unique(np.concatenate([code for code, _, _ in triples(from_spelling(names))]))
+    columns[seen] = np.arange(len(seen))
+    return columns
 
 
 def choose_insults(vocabulary: list[set[str]], toxic: np.ndarray) -> list[str]:
@@ -137,16 +155,16 @@ def choose_insults(vocabulary: list[set[str]], toxic: np.ndarray) -> list[str]:
 
 def with_insertions(name: str) -> list[str]:
     """``name`` and its spellings with one more letter inside."""
-    return [name] * 3 + [name[:i] + c + name[i:] for i in range(1, len(name)) for c in "xaeo"]
+    return [name] * 3 + [name[:i] + "xaeo"[i % 4] + name[i:] for i in range(1, len(name))]
 
 
-def fit_squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 40) -> np.ndarray:
+def fit_squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 25) -> np.ndarray:
     """Weights of a linear support vector machine; the last column of ``x`` is constant."""
     w = np.zeros(x.shape[1])
     ridge = PENALTY * np.eye(x.shape[1])
     for _ in range(steps):
         active = y * (x @ w) < 1
-        a = x[active] * weight[active, None]
+        a = x[active] * weight[active, None].astype(np.float32)
         after = np.linalg.solve(a.T @ x[active] + ridge, a.T @ y[active])
         if np.allclose(after, w, atol=1e-9):
             break
@@ -163,9 +181,10 @@ class ToxicityModel:
 
     def strongest(self, texts: list[str]) -> np.ndarray:
         """Highest decision value among the words of each text; -2 without words."""
-        words = read_words(texts)
         out = np.full(len(texts), -2.0)
-        np.maximum.at(out, words.text, np.maximum(apply_table(words, self.table) + self.bias, -2.0))
+        for at in range(0, len(texts), TEXTS_AT_A_TIME):
+            words = read_words(texts[at : at + TEXTS_AT_A_TIME])
+            np.maximum.at(out, at + words.text, apply_table(words, self.table) + self.bias)
         return out
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -174,33 +193,42 @@ class ToxicityModel:
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Model of labelled ``texts``; it finds nothing toxic if no word explains the labels."""
-    words = read_words(texts)
     vocabulary: list[set[str]] = [set() for _ in texts]
-    for name, owner in zip(spelled(words), words.text.tolist()):
-        vocabulary[owner].add(name)
+    for at in range(0, len(texts), TEXTS_AT_A_TIME):
+        words = read_words(texts[at : at + TEXTS_AT_A_TIME])
+        for name, owner in zip(spelled(words), words.text.tolist()):
+            vocabulary[at + owner].add(sys.intern(name))
     bad = choose_insults(vocabulary, toxic)
     if not bad:
         return ToxicityModel(np.zeros(LETTERS**3), 0.0, 0.0, -5.0)
     chosen = set(bad)
     others = collections.Counter(w for ws, t in zip(vocabulary, toxic) if not t for w in ws if w not in chosen)
     common = [w for w, _ in sorted(others.items(), key=lambda x: (-x[1], x[0]))]
-    clean = common[:: max(1, -(-len(common) // MAX_OTHER_WORDS))]
+    clean = common[:OTHER_WORDS]
     names = [v for w in bad for v in with_insertions(w)]
     # Landmarks: the insults seen most, and the clean words that most resemble them.
-    centres = word_tables(bad[:LANDMARKS])
-    likeness = np.max([apply_table(from_spelling(clean), row) for row in centres], axis=0)
-    close = [clean[i] for i in np.argsort(-likeness, kind="stable")[:LANDMARKS]]
-    landmarks = np.concatenate([centres, word_tables(close)])
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
-    samples = from_spelling(names + clean)
-    kernel = np.stack([apply_table(samples, row) for row in landmarks], axis=1)
-    label = np.where(samples.text < len(names), 1.0, -1.0)
-    weight = np.concatenate([np.ones(len(names)), [others[w] for w in clean]])
-    weight[label > 0] *= weight[label < 0].sum() / len(names)
-    x = np.column_stack([kernel @ whiten, np.ones(len(kernel))])
-    solution = fit_squared_hinge(x, label, weight)
-    model = ToxicityModel((whiten @ solution[:-1]) @ landmarks, float(solution[-1]), 1.0, 0.0)
+    columns = number_triples(bad[:LANDMARKS])
+    nearest = likeness(clean, vectors(bad[:LANDMARKS], columns), columns).max(1, initial=0)
+    centres = bad[:LANDMARKS] + [clean[i] for i in np.argsort(-nearest, kind="stable")[:LANDMARKS]]
+    columns = number_triples(centres)
+    landmarks = vectors(centres, columns)
+    values, directions = np.linalg.eigh(landmarks @ landmarks.T)
+    whiten = (directions / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
+    everything = from_spelling(common)
+    x = likeness(names + clean, landmarks, columns) @ whiten
+    for _ in range(ROUNDS):
+        label = np.concatenate([np.ones(len(names)), -np.ones(len(clean))])
+        weight = np.concatenate([np.ones(len(names)), [others[w] ** 0.5 for w in clean]])
+        weight[label > 0] *= weight[label < 0].sum() / len(names)
+        solution = fit_squared_hinge(np.column_stack([x, np.ones(len(x), np.float32)]), label, weight / weight.mean())
+        table = np.zeros(LETTERS**3)
+        table[columns >= 0] = ((whiten @ solution[:-1]) @ landmarks)[columns[columns >= 0]]
+        model = ToxicityModel(table, float(solution[-1]), 1.0, 0.0)
+        value = apply_table(everything, table)
+        used = set(clean)
+        hard = [common[i] for i in np.argsort(-value, kind="stable")[: 2 * ADDED_WORDS] if common[i] not in used][:ADDED_WORDS]
+        clean = clean + hard
+        x = np.concatenate([x, likeness(hard, landmarks, columns) @ whiten]) if hard else x
     return calibrated(model, texts, toxic)
 
 
@@ -236,8 +264,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        parts = [model.score(texts[i : i + 500].tolist()) for i in range(0, len(texts), 500)]
-        return pd.Series(np.concatenate(parts) if parts else np.empty(0))
+        return pd.Series(model.score(texts.tolist()), dtype="float64")
 
     return documents.select("doc_id", scored(text_or_empty()).alias("score"))
 
