@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from restwave.llm.common import ascii_lower, numbered, read_table, stored, text_or_empty
+from restwave.llm.common import ascii_lower, read_table, stored, text_or_empty
 from restwave.operators.joins import join_lookup, sized_lookup
 
 # Words hold digits, lower-case letters and everything beyond ASCII.
@@ -142,10 +142,12 @@ def find_passages(
 
 def without_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Rows of ``documents`` that share no window of words with ``items``."""
-    rows = numbered(documents)
-    found = find_passages(rows.select(F.col("row_id").alias("doc_id"), "text"), items)
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("row_id"))
-    return rows.join(hit, "row_id", "left_anti").select("row.*")
+    # Equal texts share their passages, so a digest of the text serves as the key.
+    digest = F.struct(F.xxhash64(text_or_empty()), F.hash(text_or_empty()))
+    found = find_passages(documents.select(digest.alias("doc_id"), "text"), items)
+    hit = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("digest")).distinct(), "contaminated")
+    rows = documents.select(F.struct("*").alias("row"), digest.alias("digest"))
+    return join_lookup(rows, hit, "digest", "left_anti").select("row.*")
 
 
 def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:

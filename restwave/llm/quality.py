@@ -143,12 +143,10 @@ def fit_groups(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     return stored(last, "quality-estimates")
 
 
-def judge(rows: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
+def judge(rows: DataFrame, fitted: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """``rows`` of ``described`` with ``distance``, scaled to a chi-square of the bulk, and ``kept``."""
     scale = F.greatest(F.col("bulk") / BULK_DISTANCE, F.lit(1.0))
-    fitted = fit_groups(rows.where(~F.col("base_failed")))
-    placed = join_lookup(rows, fitted, GROUP, "left")
-    scored = placed.withColumn("distance", distance() / scale)
+    scored = join_lookup(rows, fitted, GROUP, "left").withColumn("distance", distance() / scale)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance))
 
 
@@ -158,14 +156,17 @@ def keep_good(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> DataF
     A null text counts as empty and fails; null languages and sources form groups
     of their own. Repeated rows are judged alike and all kept or all rejected.
     """
-    return judge(stored(described(documents), "quality"), max_distance).where("kept").select("row.*")
+    rows = described(documents)
+    # Only the statistics are written; texts are read a second time instead.
+    fitted = fit_groups(stored(rows.drop("row", "stats"), "quality").where("not base_failed"))
+    return judge(rows, fitted, max_distance).where("kept").select("row.*")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and verdict of every document."""
     documents = read_table(spark, data_dir, "documents")
     rows = stored(described(documents.select("doc_id", "lang", "source", "text")).withColumn("row", F.struct("row.doc_id")), "quality")
-    judged = judge(rows)
+    judged = judge(rows, fit_groups(rows.where("not base_failed")))
     return judged.select(
         "row.doc_id",
         *[F.col(f"stats.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],

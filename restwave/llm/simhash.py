@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from restwave.llm.common import numbered, read_table, stored, text_or_empty
 from restwave.llm.components import connected_components
+from restwave.operators.joins import join_lookup
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -163,8 +164,8 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS)
     """``documents`` with one row of each group of near duplicates, repeated rows included."""
     rows = numbered(documents)
     grouped = group_near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), shingle_words)
-    others = grouped.where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(others, "row_id", "left_anti").select("row.*")
+    others = stored(grouped.where("doc_id != component_id").select(F.col("doc_id").alias("row_id")), "near-duplicates")
+    return join_lookup(rows, others, "row_id", "left_anti").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
