@@ -168,6 +168,7 @@ def _rolling_all(
     max_ticks: int | None = MAX_TICKS,
     block_samples: int = DEFAULT_BLOCK_SAMPLES,
     signals: tuple[Signal, ...] = SIGNALS,
+    early_area: bool = False,
 ) -> DataFrame:
     parts = []
     # Rates feed the event rows, the halo rows, the partition list and the tick
@@ -186,7 +187,7 @@ def _rolling_all(
             ticks = tick_points(extent, s.window, RECORDING, max_ticks).drop("k")
         parts.append(
             rolling_summary(
-                rates, s.window, s.hz, RECORDING, ticks, stats, rate_column, block_samples, carry
+                rates, s.window, s.hz, RECORDING, ticks, stats, rate_column, block_samples, carry, early_area
             )
         )
     return _stack(parts)
@@ -209,7 +210,7 @@ def rolling_filled_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing 30-second area under the rate per second, and its SD, at every event."""
     ingested = ev_src.ingest_events(spark, base_dir)
-    out = _rolling_all(ingested, ("auc",))
+    out = _rolling_all(ingested, ("auc",), early_area=True)
     return out.select(*RECORDING, "epoch", "auc_30s", "auc_sd_30s")
 
 

@@ -31,7 +31,7 @@ def _mean(values):
     return sum(v) / len(v) if v else None
 
 
-def dense_rolling(epochs, hz, window, rate=None):
+def dense_rolling(epochs, hz, window, rate=None, early_area=False):
     """Statistics at every sample 1..last event; returns dict sample -> tuple of stats."""
     e, t, dt, bpm, area = dense_rates(epochs, hz)
     if rate is not None:
@@ -55,7 +55,7 @@ def dense_rolling(epochs, hz, window, rate=None):
             total = sum(area[i] for i in idx if not math.isnan(area[i]))
             span = t[max(idx)] - t[min(idx)]
             val = None if span == 0 else total / span
-        auc[s] = val if s >= W else None
+        auc[s] = val if early_area or s >= W else None
     out = {}
     for s in range(1, last + 1):
         if s < W:
