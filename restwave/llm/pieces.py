@@ -59,7 +59,8 @@ class PieceModel:
         """Encodes ``words`` in sorted order, sharing the work for common prefixes."""
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
-        is_token, fits, longest = self.merges.is_token, self.merges.fits, self.merges.longest
+        tokens, longest = self.merges.tokens, self.merges.longest
+        is_token, fits = self.merges.is_token, self.merges.fits
         before, last = "", [None]
         for word in sorted(words - self.known.keys()):
             shared = len(os.path.commonprefix([before, word]))
@@ -67,7 +68,7 @@ class PieceModel:
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - longest), end):
                     piece = word[start:end]
-                    if is_token(piece) and fits(last[start], piece):
+                    if (piece in tokens or start == end - 1) and is_token(piece) and fits(last[start], piece):
                         last.append(piece)
                         break
             path, end = [], len(word)
