@@ -3,9 +3,10 @@
 A byte is removed if it lies in a string of ``SPAN`` bytes that also starts earlier in
 the corpus. Sorting every suffix of a large corpus is out of reach, and most text is
 unique. So each string is first filed under the smallest hash of the short strings in
-it, which equal strings share. Only stretches whose hash occurs more than once are
-collected, equal stretches count once, and the rest is sorted in shards by hash: equal
-strings are neighbours there, and the earliest of them is kept.
+it, which equal strings share. A stretch whose hash occurs once holds no repeats. Where
+all stretches of a hash have one digest, the earliest is kept whole. Only where they
+differ, one of each digest is collected and sorted in shards by hash: equal strings are
+neighbours there, and the earliest of them is kept.
 
 What is removed from a document are then its repeated strings without those kept, so
 copies of a passage, however many, never meet in one task.
@@ -68,13 +69,22 @@ def holds_twice(hashes: np.ndarray, at: np.ndarray, size: np.ndarray, filed: np.
     return times > 1
 
 
+def digests(hashes: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Digest of each stretch: a polynomial of the hashes in it, from differences of running sums."""
+    base = int(MIXER[1])
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), base, dtype=np.uint64)))
+    inverses = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), pow(base, -1, 1 << 64), dtype=np.uint64)))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1]))
+    return (sums[at + size + SPAN - SHORT] - sums[at]) * inverses[at] + size.astype(np.uint64)
+
+
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text, start, number of strings, hash and ``holds_twice`` of each row of strings filed under one hash."""
+    """Text, start, number of strings, hash, digest and ``holds_twice`` of each row of strings filed under one hash."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     none = np.empty(0, dtype=np.int64)
     if len(data) < SPAN:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     hashes = short_hashes(data)
     filed = smallest_ahead(hashes, SPAN - SHORT + 1).view(np.int64)
     begins = np.cumsum(sizes) - sizes
@@ -87,7 +97,8 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     since = np.arange(len(filed)) - np.repeat(heads, np.diff(np.append(heads, len(filed))))
     heads = np.flatnonzero(since % MAX_STRETCH == 0)
     owner, place, size, filed = owner[heads], place[heads], np.diff(np.append(heads, len(filed))), filed[heads]
-    return owner, place, size, filed, holds_twice(hashes.view(np.int64), begins[owner] + place, size, filed)
+    at = begins[owner] + place
+    return owner, place, size, filed, digests(hashes, at, size).view(np.int64), holds_twice(hashes.view(np.int64), at, size, filed)
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -102,25 +113,26 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 
 def filed_stretches(documents: DataFrame) -> DataFrame:
-    """(doc, version, hash, start, size, times) of every stretch of strings in ``documents``."""
+    """(doc, version, hash, digest, start, size, times) of every stretch of strings in ``documents``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            owner, start, size, filed, twice = stretches(block["text"].cast(pa.binary()).to_pylist())
+            owner, start, size, filed, digest, twice = stretches(block["text"].cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [
                     block["doc"].take(pa.array(owner)),
                     block["version"].take(pa.array(owner)),
                     pa.array(filed),
+                    pa.array(digest),
                     *[pa.array(c.astype(np.int32)) for c in (start, size, twice + 1)],
                 ],
-                ["doc", "version", "hash", "start", "size", "times"],
+                ["doc", "version", "hash", "digest", "start", "size", "times"],
             )
 
-    return documents.select("doc", "version", "text").mapInArrow(found, "doc long, version long, hash long, start int, size int, times int")
+    return documents.select("doc", "version", "text").mapInArrow(found, "doc long, version long, hash long, digest long, start int, size int, times int")
 
 
-def collected(repeated: DataFrame) -> DataFrame:
-    """(hash, bytes, doc, version, start): the text of each repeated stretch."""
+def collected(places: DataFrame) -> DataFrame:
+    """(hash, bytes, doc, version, start): the text of each stretch listed in ``places``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             rows = []
@@ -131,7 +143,7 @@ def collected(repeated: DataFrame) -> DataFrame:
             types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["hash", "bytes", "doc", "version", "start"])
 
-    return repeated.mapInArrow(cut, "hash long, bytes binary, doc long, version long, start int")
+    return places.mapInArrow(cut, "hash long, bytes binary, doc long, version long, start int")
 
 
 def earliest_strings(pieces: list[bytes], doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,19 +199,20 @@ def kept_in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield kept(pd.concat(waiting))
 
 
-def covered(places: np.ndarray | None, size: int) -> np.ndarray:
+def covered(places: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` strings the (start, size) ``places`` hold."""
     marks = np.zeros(size + 1, dtype=np.int64)
-    for p in places if places is not None else []:
+    for p in places:
         marks[p["start"]] += 1
         marks[p["start"] + p["size"]] -= 1
     return np.cumsum(marks[:-1]) > 0
 
 
-def repeated_bytes(data: bytes, repeated: np.ndarray | None, kept: np.ndarray | None) -> np.ndarray:
+def repeated_bytes(data: bytes, places: np.ndarray | None) -> np.ndarray:
     """Which bytes of ``data`` lie in a repeated string that isn't kept."""
-    if repeated is None:
+    if places is None:
         return np.zeros(len(data), dtype=bool)
+    repeated, kept = ([p for p in places if p["kept"] == k] for k in (False, True))
     dropped = np.flatnonzero(covered(repeated, len(data)) & ~covered(kept, len(data)))
     marks = np.zeros(len(data) + 1, dtype=np.int64)
     marks[dropped] += 1
@@ -212,25 +225,27 @@ def map_repeats(documents: DataFrame, use: Callable[[bytes, np.ndarray], tuple],
     rows = keyed(documents)
     key = ["doc", "version"]
     filed = filed_stretches(rows)
-    often = filed.groupBy("hash").agg(F.sum("times").alias("n")).where("n > 1").select("hash")
-    places = filed.join(often, "hash").groupBy(*key).agg(F.collect_list(F.struct("hash", "start", "size")).alias("places"))
-    places = stored(places, "repeated-places")
-    pieces = collected(rows.select(*key, "text").join(places, key))
-    firsts = pieces.groupBy("hash", "bytes").agg(F.min(F.struct("doc", "version", "start")).alias("first")).select("hash", "bytes", "first.*")
-    shards = firsts.repartition("hash").sortWithinPartitions("hash")
-    kept = shards.mapInPandas(kept_in_shards, "doc long, version long, start int, size int")
-    kept = kept.groupBy(*key).agg(F.collect_list(F.struct("start", "size")).alias("kept"))
-    marked = stored(places.join(kept, key, "left"), "repeated-places")
+    differ = (F.min("digest") != F.max("digest")) | (F.max("times") > 1)
+    often = filed.groupBy("hash").agg(F.sum("times").alias("n"), differ.alias("differ")).where("n > 1").drop("n")
+    repeated = stored(filed.drop("times").join(often, "hash"), "repeated-stretches")
+    firsts = repeated.groupBy("hash", "digest", "differ").agg(F.min(F.struct(*key, "start", "size")).alias("first"))
+    firsts = stored(firsts.select("hash", "differ", "first.*"), "first-stretches")
+    unclear = firsts.where("differ").groupBy(*key).agg(F.collect_list(F.struct("hash", "start", "size")).alias("places"))
+    shards = collected(rows.select(*key, "text").join(unclear, key)).repartition("hash").sortWithinPartitions("hash")
+    sorted_out = shards.mapInPandas(kept_in_shards, "doc long, version long, start int, size int")
+    kept = firsts.where("not differ").select(*key, "start", "size").union(sorted_out)
+    marks = repeated.select(*key, "start", "size", F.lit(False).alias("kept")).union(kept.withColumn("kept", F.lit(True)))
+    marked = marks.groupBy(*key).agg(F.collect_list(F.struct("start", "size", "kept")).alias("places"))
 
     @F.pandas_udf(fields)
-    def used(texts: pd.Series, repeated: pd.Series, kept_places: pd.Series) -> pd.DataFrame:
+    def used(texts: pd.Series, marked_places: pd.Series) -> pd.DataFrame:
         out = []
-        for text, places, kept_here in zip(texts, repeated, kept_places):
+        for text, places in zip(texts, marked_places):
             data = text.encode()
-            out.append(use(data, repeated_bytes(data, places, kept_here)))
+            out.append(use(data, repeated_bytes(data, places)))
         return pd.DataFrame(out, columns=[f.split()[0] for f in fields.split(", ")])
 
-    return rows.join(marked, key, "left").select("doc_id", used("text", "places", "kept").alias("found")).select("doc_id", "found.*")
+    return rows.join(marked, key, "left").select("doc_id", used("text", "places").alias("found")).select("doc_id", "found.*")
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
