@@ -32,6 +32,8 @@ SHORT = 32
 # Longest row of strings with one hash that is collected in one piece.
 MAX_STRETCH = 400
 SHARD_BYTES = 1 << 21
+# Texts hashed at a time, small enough for a processor's cache.
+HASHED_BYTES = 1 << 18
 LAST = (1 << 63) - 1
 
 MIXER = np.random.default_rng(3).integers(1, 1 << 63, size=256, dtype=np.uint64) | np.uint64(1)
@@ -58,15 +60,15 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def holds_twice(hashes: np.ndarray, at: np.ndarray, size: np.ndarray, filed: np.ndarray) -> np.ndarray:
-    """Whether the hash of a stretch occurs in it twice, as it does if one of its strings repeats there."""
-    times, reach = np.zeros(len(at), dtype=np.int64), size + SPAN - SHORT
-    order = np.argsort(-reach, kind="stable")
-    longer = np.cumsum(np.bincount(reach)[::-1])[::-1]
-    for ahead in range(reach.max(initial=0)):
-        rows = order[: longer[ahead + 1]]
-        times[rows] += hashes[at[rows] + ahead] == filed[rows]
-    return times > 1
+def recurring(hashes: np.ndarray, filed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of places, within reach of one string, with the same hash that strings are filed under."""
+    width = SPAN - SHORT + 1
+    none = np.zeros(width - 1, dtype=np.uint64)
+    # A string is filed under a hash exactly if that is the largest of the smallest hashes around it.
+    largest = ~smallest_ahead(~np.concatenate([none, filed, none]), width)
+    used = np.flatnonzero(largest == hashes)
+    pairs = np.flatnonzero((hashes[used[1:]] == hashes[used[:-1]]) & (np.diff(used) <= width))
+    return used[pairs], used[pairs + 1]
 
 
 def digests(hashes: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -79,26 +81,35 @@ def digests(hashes: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text, start, number of strings, hash, digest and ``holds_twice`` of each row of strings filed under one hash."""
+    """Text, start, number of strings, hash and digest of each row of strings filed under one hash.
+
+    The last value tells whether a hash occurs in the stretch twice, as it does if one
+    of its strings repeats there.
+    """
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     none = np.empty(0, dtype=np.int64)
     if len(data) < SPAN:
         return none, none, none, none, none, none
     hashes = short_hashes(data)
-    filed = smallest_ahead(hashes, SPAN - SHORT + 1).view(np.int64)
+    filed = smallest_ahead(hashes, SPAN - SHORT + 1)
     begins = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(texts)), sizes)[: len(filed)]
-    place = np.arange(len(filed)) - begins[owner]
-    usable = np.flatnonzero(place + SPAN <= sizes[owner])
-    filed, owner, place = filed[usable], owner[usable], place[usable]
-    new = np.append(True, (filed[1:] != filed[:-1]) | (owner[1:] != owner[:-1])) if len(filed) else np.empty(0, bool)
-    heads = np.flatnonzero(new)
-    since = np.arange(len(filed)) - np.repeat(heads, np.diff(np.append(heads, len(filed))))
-    heads = np.flatnonzero(since % MAX_STRETCH == 0)
-    owner, place, size, filed = owner[heads], place[heads], np.diff(np.append(heads, len(filed))), filed[heads]
-    at = begins[owner] + place
-    return owner, place, size, filed, digests(hashes, at, size).view(np.int64), holds_twice(hashes.view(np.int64), at, size, filed)
+    # Strings start up to here in each text; what follows up to the next text belongs to none.
+    ends = begins + np.maximum(sizes - SPAN + 1, 0)
+    heads = np.unique(np.concatenate([np.flatnonzero(filed[1:] != filed[:-1]) + 1, begins, ends]))
+    heads = heads[heads < len(filed)]
+    size = np.diff(np.append(heads, len(filed)))
+    owner = np.searchsorted(begins, heads, side="right") - 1
+    inside = heads < ends[owner]
+    heads, size, owner = heads[inside], size[inside], owner[inside]
+    parts = -(-size // MAX_STRETCH)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    at = np.repeat(heads, parts) + part * MAX_STRETCH
+    size = np.minimum(np.repeat(size, parts) - part * MAX_STRETCH, MAX_STRETCH)
+    owner = np.repeat(owner, parts)
+    first, second = recurring(hashes, filed)
+    twice = np.searchsorted(first, at) < np.searchsorted(second, at + size + SPAN - SHORT)
+    return owner, at - begins[owner], size, filed[at].view(np.int64), digests(hashes, at, size).view(np.int64), twice
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -115,7 +126,7 @@ def keyed(documents: DataFrame) -> DataFrame:
 def filed_stretches(documents: DataFrame) -> DataFrame:
     """(doc, version, hash, digest, start, size, times) of every stretch of strings in ``documents``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=HASHED_BYTES):
             owner, start, size, filed, digest, twice = stretches(block["text"].cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -150,7 +161,8 @@ def earliest_strings(pieces: list[bytes], doc: np.ndarray, version: np.ndarray,
     """Piece and offset of each string of ``SPAN`` bytes that starts nowhere earlier in ``pieces``."""
     sizes = np.array([len(p) + 1 for p in pieces])
     # 0 ends the whole, 1 ends a piece, bytes follow from 2 on.
-    codes = np.frombuffer(b"\0".join(pieces) + b"\0\0", dtype=np.uint8).astype(np.int64) + 2
+    data = np.frombuffer(b"\0".join(pieces) + b"\0\0", dtype=np.uint8)
+    codes = data.astype(np.int64) + 2
     ends = np.cumsum(sizes)
     codes[ends - 1], codes[-1] = 1, 0
     piece = np.repeat(np.arange(len(pieces)), sizes)
@@ -158,10 +170,14 @@ def earliest_strings(pieces: list[bytes], doc: np.ndarray, version: np.ndarray,
     order = suffix_order(codes, SPAN)
     order = order[order < len(piece)]
     order = order[offset[order] + SPAN < sizes[piece[order]]]
-    # Common prefix of each string with its neighbour, up to the length that counts.
+    # Common prefix of each string with its neighbour, up to the length that counts, eight bytes at a time.
+    words, width = data.astype(np.uint64), 1
+    while width < 8:
+        words = words[:-width] << np.uint64(8 * width) | words[width:]
+        width *= 2
     alike = np.arange(1, len(order))
-    for at in range(SPAN):
-        alike = alike[codes[order[alike] + at] == codes[order[alike - 1] + at]]
+    for at in [*range(0, SPAN - width, width), SPAN - width]:
+        alike = alike[words[order[alike] + at] == words[order[alike - 1] + at]]
     group = np.ones(len(order), dtype=np.int64)
     group[alike] = 0
     group = np.cumsum(group)
