@@ -162,7 +162,7 @@ def earliest_strings(pieces: list[bytes], doc: np.ndarray, version: np.ndarray,
     sizes = np.array([len(p) + 1 for p in pieces])
     # 0 ends the whole, 1 ends a piece, bytes follow from 2 on.
     data = np.frombuffer(b"\0".join(pieces) + b"\0\0", dtype=np.uint8)
-    codes = data.astype(np.int64) + 2
+    codes = data.astype(np.int16) + np.int16(2)
     ends = np.cumsum(sizes)
     codes[ends - 1], codes[-1] = 1, 0
     piece = np.repeat(np.arange(len(pieces)), sizes)

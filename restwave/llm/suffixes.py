@@ -67,8 +67,10 @@ def induce(codes: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
 
 def name_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Ranks of the pairs; equal pairs share one."""
-    order = np.lexsort((second, first))
-    new = np.append(True, (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0))
+    # Ranks stay below the number of codes, so a pair fits into one number.
+    pairs = first * (second.max() + 1) + second
+    order = np.argsort(pairs)
+    new = np.append(True, np.diff(pairs[order]) != 0)
     names = np.empty(len(first), dtype=np.int64)
     names[order] = np.cumsum(new)
     return names
