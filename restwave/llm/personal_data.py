@@ -2,16 +2,17 @@
 
 E-mail addresses, IP addresses, card and phone numbers that keep the exact form
 are always reported. Broad generators also propose anything that resembles
-them, overlaps included. Boosted trees score these candidates by format and by
-the words before them. They learn from the corpus itself: a candidate that
-overlaps an exact match counts as personal data, any other as none. The threshold
-is calibrated on the same counts, so that candidates at or above it are exact
-matches in at least ``precision`` of all cases; the rest at that level look just
-like them and are reported too.
+them, overlaps included: national telephone numbers and disguised addresses, but
+also dates, versions and order numbers. Boosted trees score these candidates by
+format and by the words before them. They learn from generated examples of both
+sorts, never from the exact patterns, which know nothing of such forms. The
+threshold is calibrated on examples held out from learning, so that at every score
+from it upwards at least ``precision`` of them are personal data.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from restwave.llm.boosting import Tree, fit_trees, score_column, tree_scores
 from restwave.llm.common import read_table, stored, text_or_empty
+from restwave.llm.personal_examples import labelled_examples
 from restwave.llm.spans import SPANS, count_kind, listed, match_spans, overlaps_any
 
 KINDS = ["email", "ip", "card", "phone", "likely"]
@@ -35,9 +37,12 @@ PHONE_PATTERN = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 MAIL_LIKE = r"[A-Za-z0-9._%+-]++(?:@|\x20?[\[(](?i:at)[\])]\x20?)[A-Za-z0-9-]++(?:(?:\.|\x20?[\[(](?i:dot)[\])]\x20?)[A-Za-z0-9-]++)*+"
 NUMBER_LIKE = r"[+(]?[0-9](?:[\x20().-]{0,3}[0-9]){6,}+"
-CUES = r"(?i:phone|tel|call|fax|mobile?|cell|card|visa|e-?mail|contact|address|ip)\W{0,3}$"
-CUE_REACH = 16
-FEATURES = [f"f{i}" for i in range(14)]
+# Words that announce a contact or a record, with up to two short words between them and the candidate.
+CUES = r"(?i)(?<![a-z])(?:phone|telefono|teléfono|telefon|tel|tél|call|ll[aá]m\w*|appel\w*|ruf|reach|fax|mobile?|cell|card|visa|e-?mail|contact|kontakt)(?![a-z])(?:\W{1,3}\w{1,6}){0,2}\W{0,3}$"
+RECORD_CUES = r"(?i)(?<![a-z])(?:order|invoice|ref|ticket|id|serial|version|build|isbn|bestellung|rechnung|pedido|factura|commande|facture)(?![a-z])(?:\W{1,3}\w{1,6}){0,2}\W{0,3}$"
+CUE_REACH = 24
+DATE_LIKE = r"^(?:(?:19|20)[0-9]{2}([-.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][0-9]|3[01])|(?:0[1-9]|[12][0-9]|3[01])([-.])(?:0[1-9]|1[0-2])\2(?:19|20)[0-9]{2})(?![0-9])"
+FEATURES = [f"f{i}" for i in range(19)]
 
 DEFAULT_PRECISION = 0.95
 
@@ -80,9 +85,8 @@ def candidate_features(span: Column, before: Column) -> list[Column]:
     return [
         value.contains("@"),
         value.rlike(r"(?i)[\[(](?:at|dot)[\])]"),
-        value.rlike(r"\.[A-Za-z]{2,}$"),
-        value.startswith("+"),
-        value.contains("("),
+        value.rlike(r"^(?:\+|00)"),
+        value.rlike(r"^\([0-9]{2,5}\)"),
         value.contains("-") | value.contains(" "),
         value.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"),
         size >= 9,
@@ -91,7 +95,13 @@ def candidate_features(span: Column, before: Column) -> list[Column]:
         size > 19,
         (size > 0) & passes_luhn(number),
         before.rlike(CUES),
-        before.rlike(r"[A-Za-z0-9]$"),
+        before.rlike(RECORD_CUES),
+        before.rlike(r"[A-Za-z0-9_]$"),
+        value.rlike(DATE_LIKE),
+        value.rlike(r"^\(?[0-9]{3}(?:\)\x20?|[\x20.-])[0-9]{3}[\x20.-][0-9]{4}$"),
+        value.rlike(r"^\(?0[0-9]"),
+        value.rlike(r"^[0-9]+(?:\.[0-9]+)+$"),
+        value.rlike(r"(?i)(?:\.|[\[(]dot[\])]\x20?)[a-z]{2,}$"),
     ]
 
 
@@ -121,25 +131,27 @@ class CandidateModel:
     threshold: float
 
 
-def fit_candidates(found: DataFrame, precision: float = DEFAULT_PRECISION) -> CandidateModel | None:
-    """Model of the candidates in ``found``; None if no score level reaches ``precision``.
+def fit_candidates(spark: SparkSession, precision: float = DEFAULT_PRECISION) -> CandidateModel | None:
+    """Model of the generated examples; None if no score level reaches ``precision``.
 
-    Only the count of each feature pattern reaches the driver: at most two to the
-    number of questions, whatever the size of the corpus.
+    Exact matches among them are left out, since they are reported without a score.
     """
+    rows = [{"text": text, "personal": personal, "held_out": held_out} for text, personal, held_out in labelled_examples()]
+    examples = F.from_json(F.lit(json.dumps(rows)), "array<struct<text:string,personal:boolean,held_out:boolean>>")
     counts = (
-        found.select(F.explode("candidates").alias("c"))
-        .groupBy(*[F.col(f"c.{name}").alias(name) for name in FEATURES])
-        .agg(F.sum(F.col("c.exact").cast("long")).alias("yes"), F.count(F.lit(1)).alias("n"))
-        .orderBy(*FEATURES)
+        with_candidates(spark.range(1).select(F.inline(examples)))
+        .select("personal", "held_out", F.explode("candidates").alias("c"))
+        .where(~F.col("c.exact"))
+        .groupBy("held_out", *[F.col(f"c.{name}").alias(name) for name in FEATURES])
+        .agg(F.sum(F.col("personal").cast("long")).alias("yes"), F.count(F.lit(1)).alias("n"))
+        .orderBy("held_out", *FEATURES)
         .collect()
     )
-    if not counts:
-        return None
     patterns = np.array([[bool(r[name]) for name in FEATURES] for r in counts], dtype=int)
     yes, n = (np.array([r[c] for r in counts], dtype=float) for c in ("yes", "n"))
-    trees = fit_trees(patterns, yes, n - yes)
-    threshold = calibrate(tree_scores(trees, patterns), yes, n, precision)
+    held_out = np.array([r["held_out"] for r in counts])
+    trees = fit_trees(patterns[~held_out], yes[~held_out], (n - yes)[~held_out])
+    threshold = calibrate(tree_scores(trees, patterns[held_out]), yes[held_out], n[held_out], precision)
     return None if threshold is None else CandidateModel(trees, threshold)
 
 
@@ -170,11 +182,11 @@ def find_personal_data(documents: DataFrame, precision: float = DEFAULT_PRECISIO
 
     A null text counts as empty and has no spans. Rows that repeat, also with a
     repeated or null doc_id, are scanned separately and all kept. Other columns
-    are ignored. Without any candidate in the table, ``likely`` is empty throughout.
+    are ignored.
     """
     found = with_candidates(documents.select("doc_id", "text")).select("doc_id", "base", "candidates")
     found = stored(found, "personal-data")
-    return found.select("doc_id", "base", likely_spans(fit_candidates(found, precision)).alias("likely"))
+    return found.select("doc_id", "base", likely_spans(fit_candidates(found.sparkSession, precision)).alias("likely"))
 
 
 def redact(documents: DataFrame, mark: str = "[removed]", precision: float = DEFAULT_PRECISION) -> DataFrame:
@@ -183,8 +195,7 @@ def redact(documents: DataFrame, mark: str = "[removed]", precision: float = DEF
     Exact and likely spans that overlap are replaced together, by one mark. All
     rows and columns stay; a null text stays null.
     """
-    rows = documents.select("text")
-    model = fit_candidates(with_candidates(rows), precision)
+    model = fit_candidates(documents.sparkSession, precision)
     found = documents.select(F.struct("*").alias("row"), "text")
     found = with_candidates(found).withColumn("spans", F.array_sort(F.concat("base", likely_spans(model))))
     clean = F.when(F.size("spans") > 0, without_spans(F.col("text"), F.col("spans"), mark)).otherwise(F.col("text"))

@@ -74,6 +74,14 @@ def test_personal_data_is_exact_and_replaced(frame):
     assert clean == "mail # now"
 
 
+def test_national_numbers_and_disguised_addresses_are_replaced(frame):
+    # Made-up addresses and numbers.
+    personal = ["call (555) 123-4567", "ask jo [at] example [dot] com", "Tel. 030 1234567", "mail jo.b(at)example.org"]
+    other = ["order 555-123-4567", "call on 2024-03-05", "version 10.0.19041.1234", "look (at) this", "order no. 12345678"]
+    clean = personal_data.redact(frame(list(enumerate(personal + other)), "doc_id long, text string"), "#").orderBy("doc_id")
+    assert [r["text"] for r in clean.collect()] == ["call #", "ask #", "Tel. #", "mail #", *other]
+
+
 def test_near_fingerprints_form_the_components_of_all_pairs(spark):
     rng = np.random.default_rng(4)
     prints = []
