@@ -74,12 +74,14 @@ def find_secrets(documents: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
 
 
 def link_parts(scanned: DataFrame, reach: int) -> DataFrame:
-    """Weak spans (row, span) that have a complementary part within ``reach`` code points."""
+    """Weak spans (row, span) with at most ``reach`` code points between them and a complementary part."""
     new = F.filter("weak", lambda s: ~overlaps_any(s, F.col("base")))
     parts = scanned.where(F.size("weak") > 0).select("row", F.explode(F.concat("base", new)).alias("span"))
     is_secret = F.col("span.kind").isin(ASSIGN, HEX, SECRET)
     secrets = parts.where(is_secret).select(
-        "row", F.floor(F.col("span.start") / reach).alias("bin"), F.col("span").alias("secret")
+        "row",
+        F.explode(F.sequence(F.floor(F.col("span.start") / reach), F.floor(F.col("span.end") / reach))).alias("bin"),
+        F.col("span").alias("secret"),
     )
     partners = parts.where(~is_secret).select(
         "row",
@@ -88,7 +90,7 @@ def link_parts(scanned: DataFrame, reach: int) -> DataFrame:
         ).alias("bin"),
         F.col("span").alias("partner"),
     )
-    near = F.col("secret.start").between(F.col("partner.start") - reach, F.col("partner.end") + reach)
+    near = (F.col("secret.end") >= F.col("partner.start") - reach) & (F.col("secret.start") <= F.col("partner.end") + reach)
     pairs = secrets.join(partners, ["row", "bin"]).where(near)
     return (
         pairs.select("row", F.explode(F.array("secret", "partner")).alias("span"))

@@ -64,6 +64,14 @@ def test_weak_secret_parts_count_only_together(frame):
     assert linked == {1: 2, 2: 0, 3: 0, 4: 0}
 
 
+def test_long_secrets_are_linked_on_both_sides(frame):
+    # Made-up credentials.
+    key = "Zx81kQm2Lp90aVb3Nc74TyUo" * 30
+    rows = frame([(1, f"{key} user: marie"), (2, f"user: marie {key}"), (3, f"{key} {'a ' * 101}user: marie")], "doc_id long, text string")
+    linked = {r["doc_id"]: len(r["linked"]) for r in secret_scan.find_secrets(rows).collect()}
+    assert linked == {1: 2, 2: 2, 3: 0}
+
+
 def test_personal_data_is_exact_and_replaced(frame):
     # Made-up addresses and numbers; the second card number fails its check digit.
     text = "é a.b@c.de@f.gh 10.0.0.256, 10.0.0.25, 4111 1111 1111 1111, 4111111111111112, +49 (30) 1234567."
