@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restwave.llm.blocks import text_blocks
@@ -118,8 +118,8 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece_ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """(doc_id, text) from (doc_id, piece_ids); null lists give empty texts."""
+def decoded_text(piece_ids: str = "piece_ids", tokenizer_dir: str | None = None) -> Column:
+    """The text of each list of piece ids; a null list gives an empty text."""
     path = model_path(tokenizer_dir)
 
     @F.pandas_udf("string")
@@ -127,10 +127,20 @@ def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> Da
         model = load_model(path)
         return ids.map(lambda row: model.decode(row.tolist()) if row is not None else "")
 
-    return encoded.select("doc_id", decoded("piece_ids").alias("text"))
+    return decoded(piece_ids)
+
+
+def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, text) from (doc_id, piece_ids); null lists give empty texts."""
+    return encoded.select("doc_id", decoded_text(tokenizer_dir=tokenizer_dir).alias("text"))
 
 
 def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document and their number."""
+    """Piece ids of every document, their number, and the digest of the text decoded from them."""
     encoded = encode_documents(read_table(spark, data_dir, "documents"))
-    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids")
+    return encoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        "piece_ids",
+        F.sha2(decoded_text(), 256).alias("decoded_sha256"),
+    )

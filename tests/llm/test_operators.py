@@ -185,3 +185,10 @@ def test_pieces_and_token_counts_equal_the_libraries(frame):
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE))
     expected = [len(library.encode(t, add_special_tokens=False).ids) for t in ODD_TEXTS]
     assert [r["n_tokens"] for r in token_counts.count_tokens(rows).orderBy("doc_id").collect()] == expected
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_every_document_of_a_corpus_is_decoded(spark, frame, scratch):
+    frame(list(enumerate(ODD_TEXTS)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r["decoded_sha256"] for r in pieces.encode_corpus(spark, scratch).collect()}
+    assert found == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(ODD_TEXTS)}
