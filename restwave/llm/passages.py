@@ -1,10 +1,11 @@
 """Passages of test items inside documents, found through a positional inverted index.
 
 The index stores where each word that occurs in a test item stands in the
-documents. A passage of ten words is looked up from its rarest word: that word's
-postings, shifted by its place in the item, propose alignments; the postings of
-the second rarest word thin them out; the words around confirm what is left. A
-third of all documents may share a passage: no step gathers the documents of one
+documents. A passage of ten words is looked up from pairs of its four rarest words,
+two of which stand in place even where any two words of the passage were changed.
+The postings of a pair's rarer word, shifted by its place in the item, propose
+alignments; the postings of the other word thin them out; the words around confirm
+what is left. A third of all documents may share a passage: no step gathers the documents of one
 word or one item.
 """
 
@@ -46,10 +47,11 @@ def build_index(documents: DataFrame, words: DataFrame) -> DataFrame:
     return stored(join_lookup(rows, words, "word").select("row", "doc_id", "n_words", "pos", "term"), "postings")
 
 
-def rarest_pairs(places: DataFrame, index: DataFrame, window: int) -> DataFrame:
-    """The two rarest words (at_1, term_1, at_2, term_2) of each window of the items.
+def rarest_pairs(places: DataFrame, index: DataFrame, window: int, near_words: int) -> DataFrame:
+    """Pairs (at_1, term_1, at_2, term_2) of the rarest words of each window of the items.
 
-    A window of one word has that word twice.
+    Where ``near_words`` words of a window stand in place, so do both words of one
+    of its pairs. Where one word is enough, each is paired with itself.
     """
     counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
@@ -57,32 +59,37 @@ def rarest_pairs(places: DataFrame, index: DataFrame, window: int) -> DataFrame:
     ranked = places.join(counts, "term", "left").select(
         "item", "size", "at", F.sort_array(F.collect_list(word).over(ahead)).alias("by_rarity")
     )
-    first, second = F.col("by_rarity")[0], F.coalesce(F.get("by_rarity", F.lit(1)), F.col("by_rarity")[0])
+    rarest = F.slice("by_rarity", 1, max(window - near_words, 0) + 2) if near_words > 1 else F.col("by_rarity")
+    alone = F.least(F.col("size"), F.lit(near_words)) <= 1
     return (
         ranked.where(F.col("at") <= F.greatest(F.col("size") - window, F.lit(0)))
-        .select("item", first["at"].alias("at_1"), first["term"].alias("term_1"), second["at"].alias("at_2"), second["term"].alias("term_2"))
+        .select("item", alone.alias("alone"), rarest.alias("rarest"))
+        .select("item", "alone", "rarest", F.posexplode("rarest").alias("i", "first"))
+        .select("item", "alone", "i", "first", F.posexplode("rarest").alias("j", "second"))
+        .where(F.when(F.col("alone"), F.col("i") == F.col("j")).otherwise(F.col("i") < F.col("j")))
+        .select("item", F.col("first.at").alias("at_1"), F.col("first.term").alias("term_1"), F.col("second.at").alias("at_2"), F.col("second.term").alias("term_2"))
         .distinct()
     )
 
 
 def find_alignments(index: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(row, item, shift, at_1) where the two rarest words of a window stand at the right distance."""
+    """(row, item, shift, found_at) where both words of a pair stand at the right distance."""
     pairs = stored(pairs, "rarest-pairs")
     proposed = join_lookup(index, pairs.withColumnRenamed("term_1", "term"), "term").select(
         "row", "item", "at_1", (F.col("pos") - F.col("at_1")).alias("shift"), (F.col("pos") - F.col("at_1") + F.col("at_2")).alias("pos"), F.col("term_2").alias("term")
     )
     seconds = sized_lookup(pairs.select(F.col("term_2").alias("term")).distinct())
     partners = index.join(seconds, "term", "left_semi").select("row", "pos", "term")
-    return proposed.join(partners, ["row", "pos", "term"]).select("row", "item", "shift", "at_1").distinct()
+    return proposed.join(partners, ["row", "pos", "term"]).groupBy("row", "item", "shift").agg(F.collect_set("at_1").alias("found_at"))
 
 
 def matched_words(index: DataFrame, alignments: DataFrame, places: DataFrame, window: int) -> DataFrame:
     """(row, item, item_id, size, shift, matched): ordered item positions whose word stands in the document."""
-    nearby = F.abs(F.col("at") - F.col("at_1")) < window
+    nearby = F.exists("found_at", lambda at: F.abs(F.col("at") - at) < window)
     expected = join_lookup(alignments, places, "item").where(nearby).select(
         "row", "item", "item_id", "size", "shift", "at", (F.col("shift") + F.col("at")).alias("pos"), "term"
     )
-    found = expected.distinct().join(index.select("row", "pos", "term"), ["row", "pos", "term"])
+    found = expected.join(index.select("row", "pos", "term"), ["row", "pos", "term"])
     return found.groupBy("row", "item", "item_id", "size", "shift").agg(F.sort_array(F.collect_list("at")).alias("matched"))
 
 
@@ -108,7 +115,7 @@ def find_passages(
     terms = stored(terms.select("word", F.monotonically_increasing_id().alias("term")), "terms")
     places = stored(join_lookup(places, terms, "word").drop("word"), "item-terms")
     index = build_index(documents, terms)
-    alignments = find_alignments(index, rarest_pairs(places, index, window))
+    alignments = find_alignments(index, rarest_pairs(places, index, window, near_words))
     width = F.least(F.col("size"), F.lit(window)).alias("width")
     shared = matched_words(index, alignments, places, window).select("row", "item_id", "shift", "matched", width)
     shared = stored(

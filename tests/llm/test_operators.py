@@ -123,6 +123,17 @@ def test_passages_are_found_wherever_they_stand(frame):
     assert found == {1: (15, ["a"]), 2: (0, []), 3: (2, ["b"]), 4: (0, [])}
 
 
+def test_passages_with_any_two_words_changed_are_near(frame):
+    words = prose(7, 10).split()
+    pairs = [(i, j) for i in range(10) for j in range(i, 10)]
+    # Every other word is common, so that the changed ones are often the rarest.
+    texts = [" ".join("changed" if k in pair else w for k, w in enumerate(words)) for pair in pairs] + [" ".join(words[::2])] * 50
+    texts.append(" ".join(["new", "new", "new", *words[3:]]))
+    found = passages.find_passages(frame(list(enumerate(texts)), "doc_id long, text string"), frame([("a", " ".join(words))], "item_id string, text string"))
+    near = {r["doc_id"] for r in found.where("size(near_item_ids) > 0 and n_hit = 0").collect()}
+    assert near == set(range(len(pairs)))
+
+
 def test_robust_outliers_are_rejected_and_the_bulk_is_kept(frame):
     clean = [(i, prose(i, 80 + i), "en", "s", "") for i in range(150)]
     noisy = [(900 + i, re.sub(" ", " #$%& ", prose(i, 90)), "en", "s", "") for i in range(5)]
