@@ -33,8 +33,8 @@ NO_LANG = "und"
 # A word of the filter has 64 places. It takes 16 MB, and more places only make it finer.
 FILTER_WORDS = 1 << 21
 # Texts counted together, and words remembered.
-TEXT_BYTES = 1 << 25
-KNOWN_WORDS = 1 << 20
+TEXT_BYTES = 1 << 24
+KNOWN_WORDS = 1 << 19
 # The products may pass 64 bits.
 EXACT_SCORE = "(1000 * cast(a as decimal(16,0)) * cast(total as decimal(16,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))"
 # First ranking of each language's phrases in parts, so that no task ranks all of them.
