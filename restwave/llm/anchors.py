@@ -35,8 +35,8 @@ KNOWN_WORDS = 1 << 20
 
 MIXER = np.random.default_rng(12).integers(1, 1 << 63, size=4, dtype=np.uint64) | np.uint64(1)
 
-# A bucket's share of a block of texts: for each document its keys and number of places, then
-# the places of all in turn and their digests. Places without digests are settled.
+# Places dealt to one bucket: for each document its keys and number of places, then the places
+# of all in turn and their digests. Places without digests are settled.
 PACKED = "bucket int, doc binary, version binary, sizes binary, places binary, digests binary"
 FOUND = "doc long, version long, places array<int>"
 
@@ -102,25 +102,31 @@ def received(rows: pa.Table, digest: type | np.dtype) -> tuple[np.ndarray, ...]:
     return np.repeat(docs, sizes), np.repeat(versions, sizes), places, np.frombuffer(b"".join(rows["digests"].to_pylist()), dtype=digest)
 
 
-def by_document(doc: np.ndarray, version: np.ndarray, place: np.ndarray) -> pa.Table:
-    """Places, ordered by document, as a row for each."""
-    changed = (np.diff(doc, prepend=0) != 0) | (np.diff(version, prepend=0) != 0)
-    changed[:1] = True
-    heads = np.flatnonzero(changed)
-    places = pa.ListArray.from_arrays(pa.array(np.append(heads, len(doc)), pa.int32()), pa.array(place, pa.int32()))
-    return pa.table([pa.array(doc[heads]), pa.array(version[heads]), places], ["doc", "version", "places"])
+def home(doc: np.ndarray, version: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket where the settled places of a document meet."""
+    mixed = (doc ^ version).view(np.uint64) * MIXER[0] >> np.uint64(32)
+    return (mixed % np.uint64(buckets)).astype(np.int64)
 
 
-def settle(packed: DataFrame, digest: type | np.dtype, choose: Callable[..., np.ndarray]) -> DataFrame:
+def settle(packed: DataFrame, digest: type | np.dtype, choose: Callable[..., np.ndarray], buckets: int) -> DataFrame:
     """(doc, version, places): places that came settled, and those that ``choose`` picks in each bucket."""
     def of_bucket(rows: pa.Table) -> pa.Table:
         undecided = pc.greater(pc.binary_length(rows["digests"]), 0)
         doc, version, place, digests = received(rows.filter(undecided), digest)
         chosen = np.sort(choose(doc, version, place, digests))
-        done = received(rows.filter(pc.invert(undecided)), digest)
-        return pa.concat_tables([by_document(doc[chosen], version[chosen], place[chosen]), by_document(*done[:3])])
+        doc, version, place = doc[chosen], version[chosen], place[chosen]
+        found = pa.Table.from_batches([dealt(home(doc, version, buckets), doc, version, place, None)])
+        return pa.concat_tables([found, rows.filter(pc.invert(undecided))])
+
+    def of_documents(rows: pa.Table) -> pa.Table:
+        doc, version, place, _ = received(rows, digest)
+        order = np.lexsort((place, version, doc))
+        doc, version, place = doc[order], version[order], place[order]
+        heads = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(version) != 0))[: len(doc)])
+        places = pa.ListArray.from_arrays(pa.array(np.append(heads, len(doc)), pa.int32()), pa.array(place, pa.int32()))
+        return pa.table([pa.array(doc[heads]), pa.array(version[heads]), places], ["doc", "version", "places"])
 
-    return packed.groupBy("bucket").applyInArrow(of_bucket, FOUND)
+    return packed.groupBy("bucket").applyInArrow(of_bucket, PACKED).groupBy("bucket").applyInArrow(of_documents, FOUND)
 
 
 def in_groups(digest: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +153,7 @@ def block_hits(documents: DataFrame, buckets: int) -> DataFrame:
             doc, none = block["doc"].to_numpy(), np.zeros(len(sizes), dtype=np.int64)
             for sent, settled in ((np.sort(at[order[heads]]), False), (np.sort(at[order[np.repeat(size > 1, size)]]), True)):
                 own = owner[sent]
-                bucket = own % buckets if settled else (hashes[sent] % np.uint64(buckets)).astype(np.int64)
+                bucket = home(doc[own], none[own], buckets) if settled else (hashes[sent] % np.uint64(buckets)).astype(np.int64)
                 yield dealt(bucket, doc[own], none[own], place[sent], None if settled else (hashes[sent] >> np.uint64(32)).astype(np.uint32))
 
     def shared(doc: np.ndarray, version: np.ndarray, place: np.ndarray, digest: np.ndarray) -> np.ndarray:
@@ -156,7 +162,7 @@ def block_hits(documents: DataFrame, buckets: int) -> DataFrame:
         fixed = np.add.reduceat(place[order] % BLOCK == 0, heads, dtype=np.int64) if len(heads) else size
         return order[np.repeat((size > 1) & (fixed > 0), size)]
 
-    return settle(documents.select("doc", "text").mapInArrow(look_ups, PACKED), np.uint32, shared)
+    return settle(documents.select("doc", "text").mapInArrow(look_ups, PACKED), np.uint32, shared, buckets)
 
 
 DIGEST = np.dtype([("a", "<u8"), ("b", "<u4")])
@@ -190,15 +196,11 @@ def repeated_windows(documents: DataFrame, buckets: int) -> DataFrame:
             doc, version, place = block["doc"].to_numpy()[owner], block["version"].to_numpy()[owner], at - begins[owner]
             settled = np.zeros(len(at), dtype=bool)
             settled[later(doc, version, place, digest)] = True
-            bucket = np.where(settled, owner % buckets, (digest["a"] % np.uint64(buckets)).astype(np.int64))
+            bucket = np.where(settled, home(doc, version, buckets), (digest["a"] % np.uint64(buckets)).astype(np.int64))
             yield dealt(bucket[settled], doc[settled], version[settled], place[settled], None)
             yield dealt(bucket[~settled], doc[~settled], version[~settled], place[~settled], digest[~settled])
 
-    return settle(documents.mapInArrow(extended, PACKED), DIGEST, later)
-
-
-def gathered(found: DataFrame, key: list[str], name: str) -> DataFrame:
-    return found.groupBy(*key).agg(F.flatten(F.collect_list("places")).alias(name))
+    return settle(documents.mapInArrow(extended, PACKED), DIGEST, later, buckets)
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -214,9 +216,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     rows = keyed(documents)
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hits = stored(block_hits(rows, buckets), "block-hits")
-    near = rows.select("doc", "version", "text").join(gathered(hits, ["doc"], "hits"), "doc")
+    near = rows.select("doc", "version", "text").join(hits.select("doc", F.col("places").alias("hits")), "doc")
     repeats = stored(repeated_windows(near.select("doc", "version", "text", "hits"), buckets), "repeated-windows")
-    marked = rows.join(gathered(repeats, ["doc", "version"], "places"), ["doc", "version"], "left")
+    marked = rows.join(repeats, ["doc", "version"], "left")
 
     @F.pandas_udf("n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string")
     def without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
