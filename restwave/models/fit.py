@@ -1,15 +1,14 @@
 """Fitting linear mixed models on Spark.
 
 Spark does every pass over rows: one aggregate for the centring and scaling of
-the terms, one per-subject moment aggregate, and one aggregate of per-subject
-moments grouped by the subject's row counts. Only that last table (its size is
-bounded by the distinct count pairs, not by rows or subjects) reaches the
-driver, where the profiled deviance is minimised. Subject effects and
-predictions are computed back on Spark as column expressions and a join on
-``id``; they are never collected.
+the terms and one per-subject moment aggregate. The search for the variance
+parameters runs over the subjects' moments, also on Spark (see ``search``), so
+only sums of the size of a model reach the driver. Subject effects and
+predictions are column expressions and a join on ``id``; they are never collected.
 
 Several specifications share one moment aggregate over the union of their
-terms, so a ladder of models costs one pass over the rows.
+terms, and one search, so a ladder of models costs one pass over the rows. Rows
+can be split in parts by subject; a fit may then leave out one part.
 """
 
 from __future__ import annotations
@@ -18,13 +17,16 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restwave.models.profiled import PairMoments, optimise, profiled, theta_to_lambda
+from restwave.models.profiled import covariance_ratio
+from restwave.models.search import MAX_STEPS, Found, Problem, evaluate, search
 from restwave.session import cut_lineage
 from restwave.models.terms import INTERCEPT, RANDOM_INTERCEPT, ModelSpec, base_columns, term_column
 
+# Share of a term's variance that earlier terms must leave over, or it is dropped.
+DEPENDENT_TOL = 1e-9
 # Relative scale below which a term is treated as constant (and dropped).
 CONSTANT_TOL = 1e-12
 
@@ -33,6 +35,15 @@ def _u(i: int) -> str:
     return f"_u{i}"
 
 
+@dataclass
+class Part:
+    """``U'U`` over the rows of a part (intercept first, response last), with its rows and subjects."""
+
+    c: np.ndarray
+    n_obs: int
+    n_groups: int
+
+
 @dataclass
 class Moments:
     """Centred and scaled moments of one response and a list of terms."""
@@ -45,7 +56,13 @@ class Moments:
     scale: np.ndarray
     constant: list[str]
     subjects: DataFrame
-    pairs: PairMoments
+    parts: dict[int, Part]
+
+    def total(self, without: int | None = None) -> Part:
+        """The moments of all parts but ``without``."""
+        used = [p for k, p in self.parts.items() if k != without]
+        width = len(self.terms) + 2
+        return Part(sum((p.c for p in used), np.zeros((width, width))), sum(p.n_obs for p in used), sum(p.n_groups for p in used))
 
 
 @dataclass
@@ -63,6 +80,8 @@ class MixedModelFit:
     n_obs: int
     n_groups: int
     converged: bool
+    steps: int
+    beta_cov: np.ndarray
     subject_effects: DataFrame = field(repr=False)
 
     @property
@@ -84,6 +103,10 @@ class MixedModelFit:
     def sd(self) -> list[float]:
         return [math.sqrt(max(self.cov[i, i], 0.0)) for i in range(self.cov.shape[0])]
 
+    def std_errors(self) -> dict[str, float]:
+        """Standard error of every coefficient, from the inverse of ``X' V^-1 X``."""
+        return {name: math.sqrt(max(v, 0.0)) for name, v in zip([INTERCEPT, *self.terms], np.diag(self.beta_cov))}
+
     def corr(self) -> float | None:
         if self.cov.shape[0] < 2:
             return None
@@ -131,9 +154,9 @@ def model_rows(df: DataFrame, response: str, terms: list[str], group: str = "id"
 
 
 def compute_moments(
-    df: DataFrame, response: str, terms: list[str], group: str = "id", slope: str = "sleepy"
+    df: DataFrame, response: str, terms: list[str], group: str = "id", slope: str = "sleepy", part: Column | None = None
 ) -> Moments:
-    """Centre and scale terms and response, then aggregate per subject and per count pair."""
+    """Centre and scale terms and response, then aggregate per subject and per part of them (by default one)."""
     cols = [term_column(t) for t in terms] + [F.col(response).cast("double")]
     stats = df.agg(
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
@@ -143,7 +166,7 @@ def compute_moments(
     centre = np.array([stats[f"m{i}"] for i in range(k)], dtype=float)
     scale = np.array([stats[f"s{i}"] for i in range(k)], dtype=float)
     constant = [t for i, t in enumerate(terms) if not scale[i] > CONSTANT_TOL * max(1.0, abs(centre[i]))]
-    if not scale[-1] > 0:
+    if scale[-1] == 0:
         scale[-1] = 1.0
     kept = [t for t in terms if t not in constant]
     idx = [terms.index(t) for t in kept] + [k - 1]
@@ -154,7 +177,8 @@ def compute_moments(
     ]
     p = len(ucols)
     s = F.col(slope).cast("double")
-    scaled = df.select(F.col(group).alias("g"), s.alias("s"), *[u.alias(_u(i)) for i, u in enumerate(ucols)])
+    part = F.lit(0) if part is None else part
+    scaled = df.select(F.col(group).alias("g"), part.cast("int").alias("part"), s.alias("s"), *[u.alias(_u(i)) for i, u in enumerate(ucols)])
     one = F.col("s") == 1.0
     aggs = [
         F.count(F.when(~one, F.lit(1))).alias("n0"),
@@ -166,105 +190,96 @@ def compute_moments(
     for i in range(p):
         for j in range(i, p):
             aggs.append(F.sum(F.col(_u(i)) * F.col(_u(j))).alias(f"c_{i}_{j}"))
-    subjects = cut_lineage(scaled.groupBy("g").agg(*aggs))
-    pair_aggs = [F.count(F.lit(1)).alias("count")]
-    for i in range(p):
-        for j in range(i, p):
-            pair_aggs.append(F.sum(f"c_{i}_{j}").alias(f"c_{i}_{j}"))
-    for i in range(p):
-        for j in range(p):
-            if j >= i:
-                pair_aggs.append(F.sum(F.col(f"r0_{i}") * F.col(f"r0_{j}")).alias(f"a_{i}_{j}"))
-                pair_aggs.append(F.sum(F.col(f"r1_{i}") * F.col(f"r1_{j}")).alias(f"d_{i}_{j}"))
-            pair_aggs.append(F.sum(F.col(f"r0_{i}") * F.col(f"r1_{j}")).alias(f"b_{i}_{j}"))
-    grouped = subjects.groupBy("n0", "n1").agg(*pair_aggs)
-    pairs = _pair_moments(grouped, p)
-    return Moments(response, kept, group, slope, centre, scale, constant, subjects, pairs)
-
-
-def _pair_moments(grouped: DataFrame, p: int) -> PairMoments:
-    """The count-pair table as arrays, read column-wise through Arrow.
-
-    The table has one row per distinct (rows with s = 0, rows with s = 1) of a
-    subject, so it holds at most ``(m + 1)^2`` rows where ``m`` is the largest
-    number of rows one subject has in one condition (bounded by scan length),
-    however many subjects and rows there are. No row limit applies: the arrays
-    are built with vectorised copies, about ``3 p^2`` doubles per row.
+    subjects = cut_lineage(scaled.groupBy("g", "part").agg(*aggs))
+    upper = [(i, j) for i in range(p) for j in range(i, p)]
+    sums = [F.sum(f"c_{i}_{j}") for i, j in upper]
+    parts = {}
+    for row in subjects.groupBy("part").agg(F.sum(F.col("n0") + F.col("n1")), F.count(F.lit(1)), *sums).collect():
+        c = np.zeros((p, p))
+        for (i, j), value in zip(upper, row[3:]):
+            c[i, j] = c[j, i] = value
+        parts[row["part"]] = Part(c, row[1], row[2])
+    return Moments(response, kept, group, slope, centre, scale, constant, subjects, parts)
+
+
+def independent_columns(c: np.ndarray, candidates: list[int]) -> list[int]:
+    """The intercept and those ``candidates`` that are no linear combination of it and earlier ones.
+
+    Each column in turn is freed of what the kept ones explain; what is left of its
+    variance tells whether it is new.
     """
-    table = grouped.toArrow()
-
-    def column(name: str) -> np.ndarray:
-        return np.asarray(table.column(name).to_numpy(zero_copy_only=False), dtype=float)
-
-    g = table.num_rows
-    g00 = np.zeros((g, p, p))
-    g01 = np.zeros((g, p, p))
-    g11 = np.zeros((g, p, p))
-    c = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            a, d = column(f"a_{i}_{j}"), column(f"d_{i}_{j}")
-            g00[:, i, j] = g00[:, j, i] = a
-            g11[:, i, j] = g11[:, j, i] = d
-            c[i, j] = c[j, i] = float(np.sum(column(f"c_{i}_{j}")))
-        for j in range(p):
-            g01[:, i, j] = column(f"b_{i}_{j}")
-    return PairMoments(column("n0"), column("n1"), column("count"), g00, g01, g11, c)
-
-
-def _rank_keep(m: PairMoments, candidates: list[int]) -> list[int]:
-    """Indices (intercept first) of columns kept after dropping linearly dependent ones, in order."""
     keep = [0]
     for j in candidates:
-        trial = keep + [j]
-        sub = m.c[np.ix_(trial, trial)]
-        ev = np.linalg.eigvalsh(sub)
-        if ev.min() > 1e-9 * max(ev.max(), 1.0):
+        known = c[np.ix_(keep, keep)]
+        left = c[j, j] - c[keep, j] @ np.linalg.solve(known, c[keep, j])
+        if left > DEPENDENT_TOL * c[j, j]:
             keep.append(j)
     return keep
 
 
+def dependent_terms(mom: Moments, order: list[str]) -> list[str]:
+    """Which terms of ``order`` are linear combinations of the intercept and earlier ones on the fitted rows."""
+    varying = [t for t in order if t in mom.terms]
+    keep = independent_columns(mom.total().c, [1 + mom.terms.index(t) for t in varying])
+    return [t for t in order if t not in mom.terms or 1 + mom.terms.index(t) not in keep]
+
+
 def fit_from_moments(spark: SparkSession, mom: Moments, spec: ModelSpec, fixed_theta=None) -> MixedModelFit:
-    """Fit ``spec`` (its terms must be among the moments' terms) by maximum likelihood."""
-    wanted = [t for t in spec.terms if t in mom.terms]
-    dropped = [t for t in spec.terms if t not in mom.terms]
-    cand = [1 + mom.terms.index(t) for t in wanted]
-    keep = _rank_keep(mom.pairs, cand)
-    used = [mom.terms[i - 1] for i in keep[1:]]
-    dropped += [t for t in wanted if t not in used]
-    y_idx = len(mom.terms) + 1
-    sub = mom.pairs.select(keep + [y_idx])
-    q = 1 if spec.random == RANDOM_INTERCEPT else 2
+    """Fit ``spec`` (its terms must be among the moments' terms), at a given relative factor if one is named."""
     if fixed_theta is None:
-        opt = optimise(sub, q)
-        theta, lam, dev_s, beta_s, r2, converged = opt.theta, opt.lam, opt.deviance, opt.beta, opt.r2, opt.converged
-    else:
-        theta = np.array(fixed_theta, dtype=float)
-        lam = theta_to_lambda(theta, q)
-        dev_s, beta_s, r2 = profiled(sub, lam)
-        converged = True
-    n = sub.n_obs
+        return fit_all(mom, [(spec, None)])[0]
+    return fit_at(mom, spec, [fixed_theta])[0]
+
+
+def fit_at(mom: Moments, spec: ModelSpec, thetas: list) -> list[MixedModelFit]:
+    """``spec`` with each of the relative factors ``thetas`` held fixed, from one pass over the subjects."""
+    problem = _problem(mom, spec, None)
+    points = [(0, np.array(t, dtype=float)) for t in thetas]
+    profiles = evaluate(mom.subjects, len(mom.terms) + 2, [problem], points, derivatives=False)
+    return [_finished(mom, spec, None, problem, Found(at, 0, True)) for at in profiles]
+
+
+def fit_all(mom: Moments, wanted: list[tuple[ModelSpec, int | None]], max_steps: int = MAX_STEPS) -> list[MixedModelFit]:
+    """Fit each model of ``wanted``, leaving out the part named with it, in one common search."""
+    problems = [_problem(mom, spec, without) for spec, without in wanted]
+    found = search(mom.subjects, len(mom.terms) + 2, problems, max_steps)
+    return [_finished(mom, spec, without, p, f) for (spec, without), p, f in zip(wanted, problems, found)]
+
+
+def _problem(mom: Moments, spec: ModelSpec, without: int | None) -> Problem:
+    total = mom.total(without)
+    candidates = [1 + mom.terms.index(t) for t in spec.terms if t in mom.terms]
+    columns = [*independent_columns(total.c, candidates), len(mom.terms) + 1]
+    return Problem(columns, 1 if spec.random == RANDOM_INTERCEPT else 3, total.c[np.ix_(columns, columns)], float(total.n_obs), without)
+
+
+def _finished(mom: Moments, spec: ModelSpec, without: int | None, problem: Problem, found: Found) -> MixedModelFit:
+    """The fit in the units of the terms and the response."""
+    at = found.best
+    used = [mom.terms[i - 1] for i in problem.columns[1:-1]]
     y_centre, y_scale = float(mom.centre[-1]), float(mom.scale[-1])
-    centres = {t: float(mom.centre[mom.terms.index(t)]) for t in used}
-    scales = {t: float(mom.scale[mom.terms.index(t)]) for t in used}
-    beta = {}
-    b0 = beta_s[0]
+    # Coefficients of the terms as they are, from those of the centred and scaled ones.
+    back = np.zeros((len(used) + 1, len(used) + 1))
+    back[0, 0] = y_scale
     for i, t in enumerate(used, start=1):
-        beta[t] = y_scale * beta_s[i] / scales[t]
-        b0 -= beta_s[i] * centres[t] / scales[t]
-    beta = {INTERCEPT: float(y_centre + y_scale * b0), **{t: float(v) for t, v in beta.items()}}
-    sigma2_s = r2 / n
-    sigma = float(y_scale * math.sqrt(sigma2_s))
-    cov = sigma ** 2 * (lam @ lam.T)
-    deviance = float(dev_s + 2.0 * n * math.log(y_scale))
-    coef = np.concatenate([-beta_s, [1.0]])
-    effects = _subject_effects(mom, keep + [y_idx], coef, lam, y_scale)
+        j = mom.terms.index(t)
+        back[i, i] = y_scale / mom.scale[j]
+        back[0, i] = -y_scale * mom.centre[j] / mom.scale[j]
+    beta = back @ at.beta
+    beta[0] += y_centre
+    sigma2 = at.r2 / problem.n if problem.n else math.nan
+    ratio = covariance_ratio(at.theta)[: 1 if problem.n_theta == 1 else 2, : 1 if problem.n_theta == 1 else 2]
+    sigma = float(y_scale * math.sqrt(sigma2))
+    total = mom.total(without)
+    effects = _subject_effects(mom, problem.columns, np.append(-at.beta, 1.0), ratio, y_scale)
     return MixedModelFit(
-        spec, used, dropped, beta, sigma, cov, theta, deviance, int(round(n)), sub.n_groups, converged, effects
+        spec, used, [t for t in spec.terms if t not in used], dict(zip([INTERCEPT, *used], map(float, beta))), sigma,
+        sigma**2 * ratio, at.theta, float(at.deviance + 2.0 * problem.n * math.log(y_scale)), total.n_obs, total.n_groups,
+        found.converged, found.steps, sigma2 * back @ np.linalg.inv(at.sxx) @ back.T, effects,
     )
 
 
-def _subject_effects(mom: Moments, idx: list[int], coef: np.ndarray, lam: np.ndarray, y_scale: float) -> DataFrame:
+def _subject_effects(mom: Moments, idx: list[int], coef: np.ndarray, ratio: np.ndarray, y_scale: float) -> DataFrame:
     """Conditional means of each subject's random effects, as a DataFrame (never collected)."""
     w_all = F.lit(0.0)
     w_one = F.lit(0.0)
@@ -273,29 +288,16 @@ def _subject_effects(mom: Moments, idx: list[int], coef: np.ndarray, lam: np.nda
         w_one = w_one + F.lit(float(c)) * F.col(f"r1_{i}")
     n = (F.col("n0") + F.col("n1")).cast("double")
     n1 = F.col("n1").cast("double")
-    if lam.shape == (1, 1):
-        l2 = float(lam[0, 0] ** 2)
-        k = F.lit(l2) / (F.lit(l2) * n + F.lit(1.0))
-        u0 = k * w_all * F.lit(y_scale)
-        u1 = F.lit(0.0)
-    else:
-        a, b, d = float(lam[0, 0]), float(lam[1, 0]), float(lam[1, 1])
-        # M = L'AL + I with A = [[n, n1], [n1, n1]], L = [[a, 0], [b, d]]
-        la = {  # A L
-            "00": n * F.lit(a) + n1 * F.lit(b), "01": n1 * F.lit(d),
-            "10": n1 * F.lit(a) + n1 * F.lit(b), "11": n1 * F.lit(d),
-        }
-        m00 = F.lit(a) * la["00"] + F.lit(b) * la["10"] + F.lit(1.0)
-        m01 = F.lit(a) * la["01"] + F.lit(b) * la["11"]
-        m11 = F.lit(d) * la["11"] + F.lit(1.0)
-        det = m00 * m11 - m01 * m01
-        i00, i01, i11 = m11 / det, -m01 / det, m00 / det
-        # K = L M^-1 L'
-        k00 = F.lit(a * a) * i00
-        k01 = F.lit(a) * (F.lit(b) * i00 + F.lit(d) * i01)
-        k11 = F.lit(b * b) * i00 + F.lit(2 * b * d) * i01 + F.lit(d * d) * i11
-        u0 = (k00 * w_all + k01 * w_one) * F.lit(y_scale)
-        u1 = (k01 * w_all + k11 * w_one) * F.lit(y_scale)
+    d = np.zeros((2, 2))
+    d[: len(ratio), : len(ratio)] = ratio
+    d00, d01, d11 = (F.lit(float(v)) for v in (d[0, 0], d[0, 1], d[1, 1]))
+    # (I + D A) u = D w with A = [[n, n1], [n1, n1]]
+    m00, m01 = d00 * n + d01 * n1 + 1.0, (d00 + d01) * n1
+    m10, m11 = d01 * n + d11 * n1, (d01 + d11) * n1 + 1.0
+    right0, right1 = d00 * w_all + d01 * w_one, d01 * w_all + d11 * w_one
+    det = m00 * m11 - m01 * m10
+    u0 = (m11 * right0 - m01 * right1) / det * F.lit(y_scale)
+    u1 = (m00 * right1 - m10 * right0) / det * F.lit(y_scale)
     return mom.subjects.select(
         F.col("g").alias(mom.group), F.col("n0").alias("n_full"), F.col("n1").alias("n_deprived"),
         u0.alias("u_intercept"), u1.alias("u_sleepy"),
@@ -312,15 +314,17 @@ def fit_many(spark: SparkSession, df: DataFrame, specs: list[ModelSpec]) -> dict
         terms += [t for t in s.terms if t not in terms]
     rows = model_rows(df, response, terms, specs[0].group, specs[0].slope)
     mom = compute_moments(rows, response, terms, specs[0].group, specs[0].slope)
-    return {s.name: fit_from_moments(spark, mom, s) for s in specs}
+    return {s.name: fit for s, fit in zip(specs, fit_all(mom, [(s, None) for s in specs]))}
 
 
 def fit_one(spark: SparkSession, df: DataFrame, spec: ModelSpec) -> MixedModelFit:
     return fit_many(spark, df, [spec])[spec.name]
 
 
+def known(value: float | None) -> float | None:
+    return None if value is None or math.isnan(value) else float(value)
+
+
 def parameters_frame(spark: SparkSession, rows: list[tuple[str, float | None]]) -> DataFrame:
-    """A (name, value) table of fitted parameters."""
-    return spark.createDataFrame(
-        [(n, None if v is None else float(v)) for n, v in rows], "name string, value double"
-    )
+    """A (name, value) table of fitted parameters; what a fit without rows leaves open is NULL."""
+    return spark.createDataFrame([(n, known(v)) for n, v in rows], "name string, value double")

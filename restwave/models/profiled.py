@@ -1,282 +1,105 @@
-"""Profiled maximum-likelihood deviance of a linear mixed model from reduced moments.
+"""Profiled maximum-likelihood deviance of a linear mixed model, with exact derivatives.
 
-The model is ``y = X b + Z u + e`` with ``u_i ~ N(0, sigma^2 L L')`` per subject
-and ``e ~ N(0, sigma^2 I)``. ``Z_i`` is ``[1]`` (random intercept) or
-``[1, s]`` with a 0/1 slope column ``s``. For a relative covariance factor
-``L`` (lower triangular, non-negative diagonal) the fixed effects and sigma are
-profiled out (Bates, Maechler, Bolker and Walker, J. Stat. Softw. 67(1), 2015):
+The model is ``y = X b + Z u + e`` with ``u_i ~ N(0, sigma^2 D)`` per subject and
+``e ~ N(0, sigma^2 I)``. ``Z_i`` is ``[1, s]`` with a 0/1 column ``s``; a model with one
+random intercept has zeros in D for the second effect. For a given D the fixed effects
+and sigma are profiled out (Bates, Maechler, Bolker and Walker, J. Stat. Softw. 67(1), 2015):
 
-    M_i = L' Z_i'Z_i L + I,   K_i = L M_i^-1 L',   S = C - sum_i B_i' K_i B_i
+    K_i = (I + D A_i)^-1 D,   S = C - sum_i B_i' K_i B_i
     b = Sxx^-1 Sxy,   r2 = Syy - Sxy' b,
-    deviance = sum_i log det M_i + n (1 + log(2 pi r2 / n))
+    deviance = sum_i log det(I + D A_i) + n (1 + log(2 pi r2 / n))
 
-with ``U = [X y]``, ``C = U'U`` and ``B_i = Z_i' U_i``. ``Z_i'Z_i`` depends only
-on the subject's row counts with s = 0 and s = 1, so subjects with equal counts
-share ``M_i`` and ``K_i``; the inputs here are sums over such subject groups,
-whose number does not grow with the number of rows. Everything in this module
-works on those small arrays.
+with ``U = [X y]``, ``C = U'U``, ``A_i = Z_i' Z_i`` and ``B_i = Z_i' U_i``. Both sums run over
+subjects, and so do those of their derivatives with respect to D; ``subject_terms`` gives
+what one subject adds. Everything else works on matrices of the size of the model.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
-
-@dataclass
-class PairMoments:
-    """Moments grouped by subject row counts.
-
-    ``n0``, ``n1``, ``count``: per group, rows with s = 0 and s = 1 per subject
-    and the number of subjects. ``g00``, ``g01``, ``g11``: per group, sums over
-    subjects of outer products of the per-subject column sums ``r0`` (rows with
-    s = 0) and ``r1`` (rows with s = 1). ``c``: ``U'U`` over all rows.
-    """
-
-    n0: np.ndarray
-    n1: np.ndarray
-    count: np.ndarray
-    g00: np.ndarray
-    g01: np.ndarray
-    g11: np.ndarray
-    c: np.ndarray
-
-    @cached_property
-    def h(self) -> np.ndarray:
-        """Per group, sums of outer products of the whole per-subject column sums."""
-        return self.g00 + self.g01 + np.transpose(self.g01, (0, 2, 1)) + self.g11
-
-    @cached_property
-    def j_sym(self) -> np.ndarray:
-        """Per group, the symmetrised cross term of whole and s = 1 column sums."""
-        j = self.g01 + self.g11
-        return j + np.transpose(j, (0, 2, 1))
-
-    @property
-    def n_obs(self) -> float:
-        return float(np.sum(self.count * (self.n0 + self.n1)))
-
-    @property
-    def n_groups(self) -> int:
-        return int(np.sum(self.count))
-
-    def select(self, idx: list[int]) -> "PairMoments":
-        ix = np.ix_(range(len(self.n0)), idx, idx)
-        return PairMoments(
-            self.n0, self.n1, self.count, self.g00[ix], self.g01[ix], self.g11[ix],
-            self.c[np.ix_(idx, idx)],
-        )
-
-
-def theta_to_lambda(theta: np.ndarray, q: int) -> np.ndarray:
-    if q == 1:
-        return np.array([[abs(theta[0])]])
-    return np.array([[abs(theta[0]), 0.0], [theta[1], abs(theta[2])]])
-
-
-def _k_and_logdet(m: PairMoments, lam: np.ndarray):
-    """Per group: ``K = L M^-1 L'`` and ``log det M`` with ``M = L' Z'Z L + I``.
-
-    ``Z'Z`` is ``[[n, n1], [n1, n1]]``; for the lower-triangular 2 x 2 factor
-    the products are written out, which is much faster than general tensor
-    contractions inside the optimiser.
-    """
-    n = m.n0 + m.n1
-    if lam.shape == (1, 1):
-        l2 = lam[0, 0] ** 2
-        mm = l2 * n + 1.0
-        k = l2 / mm
-        return k[:, None, None], np.log(mm)
-    l00, l10, l11 = lam[0, 0], lam[1, 0], lam[1, 1]
-    n1 = m.n1
-    b00 = n * l00 + n1 * l10
-    b10 = n1 * (l00 + l10)
-    b11 = n1 * l11
-    m00 = l00 * b00 + l10 * b10 + 1.0
-    m01 = l00 * b11 + l10 * b11
-    m11 = l11 * b11 + 1.0
-    det = m00 * m11 - m01 * m01
-    i00, i01, i11 = m11 / det, -m01 / det, m00 / det
-    k = np.empty((len(n), 2, 2))
-    k[:, 0, 0] = l00 * l00 * i00
-    k[:, 0, 1] = k[:, 1, 0] = l00 * (i00 * l10 + i01 * l11)
-    k[:, 1, 1] = l10 * l10 * i00 + 2.0 * l10 * l11 * i01 + l11 * l11 * i11
-    return k, np.log(det)
-
-
-def reduced_s(m: PairMoments, lam: np.ndarray):
-    """``S = C - sum B'KB`` and ``sum log det M`` for a relative factor ``lam``."""
-    k, logdet = _k_and_logdet(m, lam)
-    corr = np.tensordot(k[:, 0, 0], m.h, axes=1)
-    if lam.shape != (1, 1):
-        corr = corr + np.tensordot(k[:, 0, 1], m.j_sym, axes=1) + np.tensordot(k[:, 1, 1], m.g11, axes=1)
-    s = m.c - corr
-    return s, float(np.sum(m.count * logdet))
-
-
-def profiled(m: PairMoments, lam: np.ndarray):
-    """Deviance, fixed effects and residual sum of squares at ``lam`` (last column of U is y)."""
-    s, logdet = reduced_s(m, lam)
-    p = s.shape[0] - 1
-    sxx = s[:p, :p]
-    sxy = s[:p, p]
-    beta = np.linalg.solve(sxx, sxy)
-    r2 = float(s[p, p] - sxy @ beta)
-    n = m.n_obs
-    r2 = max(r2, 1e-300)
-    dev = logdet + n * (1.0 + math.log(2.0 * math.pi * r2 / n))
-    return dev, beta, r2
-
-
-def _golden(f, a, b, tol=1e-10, iters=200):
-    gr = (math.sqrt(5.0) - 1.0) / 2.0
-    c = b - gr * (b - a)
-    d = a + gr * (b - a)
-    fc, fd = f(c), f(d)
-    for _ in range(iters):
-        if abs(b - a) <= tol * (1.0 + abs(a) + abs(b)):
-            break
-        if fc < fd:
-            b, d, fd = d, c, fc
-            c = b - gr * (b - a)
-            fc = f(c)
-        else:
-            a, c, fc = c, d, fd
-            d = a + gr * (b - a)
-            fd = f(d)
-    x = (a + b) / 2.0
-    return x, f(x)
-
-
-def _nelder_mead(f, x0, step, tol=1e-12, max_iter=4000):
-    n = len(x0)
-    pts = [np.array(x0, dtype=float)]
-    for i in range(n):
-        x = np.array(x0, dtype=float)
-        x[i] += step[i]
-        pts.append(x)
-    vals = [f(p) for p in pts]
-    for _ in range(max_iter):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (1.0 + abs(vals[0])) and max(
-            np.max(np.abs(p - pts[0])) for p in pts[1:]
-        ) < 1e-9:
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = f(xe)
-            if fe < fr:
-                pts[-1], vals[-1] = xe, fe
-            else:
-                pts[-1], vals[-1] = xr, fr
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            if fr < vals[-1]:
-                xc = centroid + 0.5 * (xr - centroid)
-            else:
-                xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < min(fr, vals[-1]):
-                pts[-1], vals[-1] = xc, fc
-            else:
-                for i in range(1, len(pts)):
-                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
-                    vals[i] = f(pts[i])
-    i = int(np.argmin(vals))
-    return pts[i], vals[i]
+# The entries of D: variance of the intercept, covariance, variance of the slope.
+DIRECTIONS = np.array([[[1.0, 0.0], [0.0, 0.0]], [[0.0, 1.0], [1.0, 0.0]], [[0.0, 0.0], [0.0, 1.0]]])
+PAIRS = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
+
+
+def subject_terms(n: np.ndarray, n1: np.ndarray, d: np.ndarray, derivatives: bool) -> list[tuple[np.ndarray, np.ndarray]]:
+    """K and log det of each subject (rows, rows with s = 1), then their first and second derivatives."""
+    a = np.empty((len(n), 2, 2))
+    a[:, 0, 0] = n
+    a[:, 0, 1] = a[:, 1, 0] = a[:, 1, 1] = n1
+    m = np.eye(2) + d @ a
+    det = m[:, 0, 0] * m[:, 1, 1] - m[:, 0, 1] * m[:, 1, 0]
+    q = np.empty_like(m)
+    q[:, 0, 0], q[:, 1, 1], q[:, 0, 1], q[:, 1, 0] = m[:, 1, 1], m[:, 0, 0], -m[:, 0, 1], -m[:, 1, 0]
+    q /= det[:, None, None]
+    out = [(q @ d, np.log(det))]
+    if derivatives:
+        p, qt = a @ q, np.transpose(q, (0, 2, 1))
+        out += [(q @ e @ qt, np.trace(p @ e, axis1=1, axis2=2)) for e in DIRECTIONS]
+        for i, j in PAIRS:
+            e, f = DIRECTIONS[i], DIRECTIONS[j]
+            half = q @ e @ p @ f @ qt
+            out.append((-half - np.transpose(half, (0, 2, 1)), -np.trace(p @ e @ p @ f, axis1=1, axis2=2)))
+    return out
+
+
+def covariance_ratio(theta: np.ndarray) -> np.ndarray:
+    """D from its Cholesky factor, given as one number (intercept only) or three."""
+    if len(theta) == 1:
+        return np.array([[theta[0] ** 2, 0.0], [0.0, 0.0]])
+    a, b, d = theta
+    return np.array([[a * a, a * b], [a * b, b * b + d * d]])
+
+
+def _chain(theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the entries of D with respect to the Cholesky factor."""
+    if len(theta) == 1:
+        return np.array([[2.0 * theta[0]], [0.0], [0.0]]), np.array([[[2.0]], [[0.0]], [[0.0]]])
+    a, b, d = theta
+    first = np.array([[2 * a, 0, 0], [b, a, 0], [0, 2 * b, 2 * d]], dtype=float)
+    second = np.zeros((3, 3, 3))
+    second[0, 0, 0] = second[2, 1, 1] = second[2, 2, 2] = 2.0
+    second[1, 0, 1] = second[1, 1, 0] = 1.0
+    return first, second
 
 
 @dataclass
-class Optimum:
+class Profile:
+    """Deviance at one D with the profiled estimates; gradient and Hessian in the Cholesky factor if known."""
+
     theta: np.ndarray
-    lam: np.ndarray
     deviance: float
     beta: np.ndarray
     r2: float
-    converged: bool
+    sxx: np.ndarray
+    gradient: np.ndarray | None = None
+    hessian: np.ndarray | None = None
 
 
-def optimise(m: PairMoments, q: int) -> Optimum:
-    """Minimise the profiled deviance over the relative covariance factor."""
-
-    def dev(theta):
-        try:
-            return profiled(m, theta_to_lambda(theta, q))[0]
-        except np.linalg.LinAlgError:
-            return float("inf")
-
-    if q == 1:
-        grid = [0.0] + list(np.logspace(-4, 3, 57))
-        vals = [dev([g]) for g in grid]
-        i = int(np.argmin(vals))
-        lo = grid[max(i - 1, 0)]
-        hi = grid[min(i + 1, len(grid) - 1)]
-        x, fx = _golden(lambda t: dev([t]), lo, hi)
-        best = (np.array([x]), fx)
-        if dev([0.0]) <= fx + 1e-10:
-            best = (np.array([0.0]), dev([0.0]))
-    else:
-        one = optimise(m, 1)
-        starts = [
-            [max(one.theta[0], 0.05), 0.0, 0.05],
-            [1.0, 0.0, 1.0],
-            [0.5, 0.2, 0.3],
-            [0.1, -0.1, 0.5],
-        ]
-        best = None
-        for x0 in starts:
-            x, fx = _nelder_mead(dev, x0, [0.2, 0.2, 0.2])
-            x, fx = _nelder_mead(dev, x, [0.02, 0.02, 0.02])
-            if best is None or fx < best[1]:
-                best = (x, fx)
-        x, fx = best
-        x = np.array([abs(x[0]), x[1], abs(x[2])])
-        # Boundary optima: a zero variance is a valid maximum-likelihood answer.
-        for fixed in ([2], [0], [0, 2]):
-            free = [i for i in range(3) if i not in fixed]
-
-            def sub(v, free=free):
-                t = np.zeros(3)
-                t[free] = v
-                return dev(t)
-
-            v, fv = _nelder_mead(sub, x[free], [0.05] * len(free))
-            if fv <= fx + 1e-9:
-                t = np.zeros(3)
-                t[free] = v
-                x, fx = t, fv
-        best = (np.array([abs(x[0]), x[1], abs(x[2])]), fx)
-    theta, fx = best
-    lam = theta_to_lambda(theta, q)
-    d, beta, r2 = profiled(m, lam)
-    return Optimum(theta, lam, d, beta, r2, bool(np.isfinite(d)))
-
-
-def chi2_sf(x: float, df: int) -> float:
-    """Upper tail of the chi-square distribution for integer degrees of freedom."""
-    if df <= 0:
-        return float("nan")
-    if x <= 0:
-        return 1.0
-    half = x / 2.0
-    if df % 2 == 0:
-        term = 1.0
-        total = 1.0
-        for i in range(1, df // 2):
-            term *= half / i
-            total += term
-        return math.exp(-half) * total
-    total = math.erfc(math.sqrt(half))
-    # odd df: add sum_{i=1}^{(df-1)/2} half^(i-1/2) e^-half / Gamma(i+1/2)
-    for i in range(1, (df - 1) // 2 + 1):
-        total += math.exp((i - 0.5) * math.log(half) - half - math.lgamma(i + 0.5))
-    return total
+def profile(theta: np.ndarray, c: np.ndarray, n: float, sums: np.ndarray, logdet: np.ndarray) -> Profile:
+    """The profile at ``theta`` from ``c = U'U`` (y last), the sums of B'KB and those of log det."""
+    s = c - sums[0]
+    sxx, sxy = s[:-1, :-1], s[:-1, -1]
+    beta = np.linalg.solve(sxx, sxy)
+    r2 = max(float(s[-1, -1] - sxy @ beta), 1e-300)
+    out = Profile(theta, float(logdet[0]) + n * (1.0 + math.log(2.0 * math.pi * r2 / n)), beta, r2, sxx)
+    if len(sums) > 1:
+        v = np.append(-beta, 1.0)
+        sv = -sums[1:4] @ v
+        first = sv @ v
+        second = np.zeros((3, 3))
+        for (i, j), m in zip(PAIRS, sums[4:]):
+            second[i, j] = second[j, i] = -v @ m @ v - 2.0 * sv[i, :-1] @ np.linalg.solve(sxx, sv[j, :-1])
+        logs = np.zeros((3, 3))
+        for (i, j), value in zip(PAIRS, logdet[4:]):
+            logs[i, j] = logs[j, i] = value
+        by_d = logdet[1:4] + n * first / r2
+        twice = logs + n * (second / r2 - np.outer(first, first) / r2**2)
+        chain, curve = _chain(theta)
+        out.gradient = chain.T @ by_d
+        out.hessian = chain.T @ twice @ chain + np.einsum("i,ijk->jk", by_d, curve)
+    return out

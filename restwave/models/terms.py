@@ -31,6 +31,12 @@ TERM_FACTORS: dict[str, tuple[str, ...]] = {
     "time2:eyes_closed": ("time", "time", "eyes_closed"),
 }
 
+# Order in which terms are tested for being combinations of earlier ones.
+TERM_ORDER = (
+    "time", "sleepy", "fd", "time2", "time3", "eyes_closed", "time:sleepy", "time:eyes_closed", "time2:eyes_closed",
+    "sleepy:eyes_closed", "time:sleepy:eyes_closed",
+)
+
 RANDOM_INTERCEPT = "intercept"
 RANDOM_SLOPE = "slope"
 

@@ -6,22 +6,27 @@ and displacement, and full (not restricted) maximum likelihood.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from restwave.models.fit import MixedModelFit, fit_many, fit_one, model_rows, parameters_frame, compute_moments, fit_from_moments
-from restwave.models.profiled import chi2_sf
+from restwave.models.fit import MixedModelFit, compute_moments, dependent_terms, fit_all, fit_at, fit_many, fit_one, known, model_rows, parameters_frame
+from restwave.models.search import MAX_STEPS
+from restwave.models.tails import chi2_sf, normal_two_sided
 from restwave.models.terms import (
+    TERM_ORDER,
     CATALOG_FIXED,
     CUBIC_TERMS,
+    INTERCEPT,
     LADDER_TERMS,
     RANDOM_INTERCEPT,
     RANDOM_SLOPE,
     ModelSpec,
     catalog_spec,
     ladder_specs,
+    term_column,
 )
 from restwave.functions.conditions import condition_label
+from restwave.operators.joins import sized_lookup
 from restwave.operators.screening import model_frame
 from restwave.plans.frames import frames_of
 from restwave.session import cut_lineage
@@ -31,6 +36,13 @@ RESPONSE = "global_signal"
 # Pairs of nested ladder models tested by likelihood ratio.
 LRT_PAIRS = [("m0", "m1"), ("m1", "m2"), ("m2", "m3"), ("m3", "m4"), ("m4", "m5"), ("m5", "m6")]
 
+# Subjects are dealt to this many folds by id when term sets are compared.
+FOLDS = 5
+
+# A random effect this small beside the residual, or a correlation this close to 1, is at the edge.
+ZERO_SPREAD = 0.001
+FULL_CORRELATION = 0.999
+
 # Fixed ratios of subject to residual spread for the profiled-deviance grid.
 THETA_GRID = (0.0, 0.25, 0.5, 1.0, 2.0, 4.0)
 
@@ -125,10 +137,10 @@ def profile_deviance_grid(spark: SparkSession, base_dir: str, thetas=THETA_GRID)
     rows = model_rows(fit_rows(spark, base_dir), RESPONSE, ["time", "fd"])
     mom = compute_moments(rows, RESPONSE, ["time", "fd"])
     spec = ModelSpec("ri", RESPONSE, ("time", "fd"), RANDOM_INTERCEPT)
-    out = []
-    for t in thetas:
-        f = fit_from_moments(spark, mom, spec, fixed_theta=[t])
-        out.append((float(t), f.deviance, f.beta["(Intercept)"], f.beta["time"], f.beta["fd"], f.sigma))
+    out = [
+        (float(t), f.deviance, f.beta["(Intercept)"], f.beta["time"], f.beta["fd"], f.sigma)
+        for t, f in zip(thetas, fit_at(mom, spec, [[t] for t in thetas]))
+    ]
     return spark.createDataFrame(out, "theta double, deviance double, b0 double, b1 double, b2 double, sigma double")
 
 
@@ -217,3 +229,112 @@ def fit_catalog_model(
     rows = fit_rows(spark, base_dir)
     fit = fit_one(spark, rows, catalog_spec(response, fixed, random))
     return parameters_frame(spark, fit.parameter_rows())
+
+
+def coefficient_tests(spark: SparkSession, fits: dict[str, MixedModelFit], left_out: dict[str, str]) -> DataFrame:
+    """(model, term, estimate, std_error, z, p_value) of every fixed term of the named ``fits``.
+
+    Terms that a fit dropped, and all terms of a fit without rows, have NULLs. A term that
+    a model does not have by design is named in ``left_out``.
+    """
+    out = []
+    for name, fit in fits.items():
+        errors = fit.std_errors()
+        for term in [INTERCEPT, *fit.spec.terms]:
+            if term != left_out.get(name):
+                estimate, error = known(fit.beta.get(term)), known(errors.get(term))
+                z = estimate / error if error else None
+                out.append((name, term, estimate, error, z, None if z is None else normal_two_sided(z)))
+    return spark.createDataFrame(out, "model string, term string, estimate double, std_error double, z double, p_value double")
+
+
+def fixed_effect_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether deprivation or scan time changes the signal, its variability or its deviation from the mean.
+
+    Wald tests of every fixed term: of the cubic model, of the model of its absolute
+    residuals, and of the cubic model with the deviation from the subject's mean as response.
+    """
+    frame = cut_lineage(model_frame(frames_of(spark, base_dir)).select("id", "session", "sleepy", "time", "eyes_closed", "fd", RESPONSE, "res"))
+    rows = frame.dropna(subset=[RESPONSE, "sleepy", "fd"])
+    _, level, variability = level_and_variability_frames(spark, rows)
+    deviation = fit_one(spark, frame, ModelSpec("deviation", "res", CUBIC_TERMS, RANDOM_SLOPE))
+    return coefficient_tests(spark, {"level": level, "variability": variability, "deviation": deviation}, {"variability": "fd"})
+
+
+def convergence_rows(spark: SparkSession, fits: dict[str, tuple[MixedModelFit, list[str]]]) -> DataFrame:
+    """One row for each fit and its dropped terms: rows, deviance, steps, convergence and variances at the edge."""
+    out = []
+    for name, (fit, dropped) in fits.items():
+        small = [sd < ZERO_SPREAD * fit.sigma for sd in fit.sd()]
+        corr = fit.corr()
+        singular = any(small) or (corr is not None and abs(corr) > FULL_CORRELATION)
+        out.append((name, fit.n_obs, known(fit.deviance), fit.steps, fit.converged, small[0], small[1] if len(small) > 1 else None, singular, dropped))
+    return spark.createDataFrame(
+        out,
+        "model string, n_obs bigint, deviance double, iterations int, converged boolean, zero_intercept boolean, "
+        "zero_sleepy boolean, singular boolean, dropped array<string>",
+    )
+
+
+def model_convergence_report(spark: SparkSession, base_dir: str, max_steps: int = MAX_STEPS) -> DataFrame:
+    """State of every fit of the signal: steps, proven convergence, zero variances and dropped terms.
+
+    Covers the twelve models of the ladder, the variability models of the largest of them
+    and of the cubic model, and the cubic model itself. A fit that is not finished after
+    ``max_steps`` stays in the report as not converged.
+    """
+    rows = fit_rows(spark, base_dir)
+
+    def fitted(df: DataFrame, specs: list[ModelSpec]) -> dict[str, tuple[MixedModelFit, list[str]]]:
+        terms = [t for t in TERM_ORDER if any(t in s.terms for s in specs)]
+        mom = compute_moments(model_rows(df, specs[0].response, terms), specs[0].response, terms)
+        fits = fit_all(mom, [(s, None) for s in specs], max_steps)
+        return {s.name: (f, dependent_terms(mom, [t for t in TERM_ORDER if t in s.terms])) for s, f in zip(specs, fits)}
+
+    levels = fitted(rows, [*ladder_specs(RESPONSE), ModelSpec("cubic", RESPONSE, CUBIC_TERMS)])
+    size = F.abs(F.col("pred_re") - F.col(RESPONSE))
+    ladder = cut_lineage(levels["m11"][0].predict(rows).withColumn("abs_res", size))
+    mean_fd = rows.agg(F.avg("fd")).first()[0]
+    held = rows.withColumn("fd", F.lit(mean_fd).cast("double"))
+    cubic = cut_lineage(levels["cubic"][0].predict(held).withColumn("abs_res", size))
+    found = levels | fitted(ladder, [ModelSpec("mv1", "abs_res", LADDER_TERMS["m11"])])
+    found |= fitted(cubic, [ModelSpec("cubic_variability", "abs_res", CUBIC_TERMS)])
+    return convergence_rows(spark, found)
+
+
+def cross_validated_errors(rows: DataFrame, specs: list[ModelSpec], folds: int = FOLDS) -> DataFrame:
+    """(model, n_obs, rmse, mae, position): how well each of ``specs`` predicts subjects it was not fitted on.
+
+    A subject's fold is its id modulo ``folds``. All fits come from one pass over the
+    rows, since the moments of the other folds are those of all without one. Errors are
+    taken from the subject's mean error, so that a subject's baseline does not matter.
+    """
+    response = specs[0].response
+    terms = [t for t in TERM_ORDER if any(t in s.terms for s in specs)]
+    rows = model_rows(rows, response, terms)
+    fold = F.pmod("id", F.lit(folds)).cast("int")
+    mom = compute_moments(rows, response, terms, part=fold)
+    wanted = [(s, k) for s in specs for k in sorted(mom.parts)]
+    fits = {(s.name, k): f for (s, k), f in zip(wanted, fit_all(mom, wanted))}
+
+    def error(spec: ModelSpec) -> Column:
+        value = -F.col(response)
+        for term in [INTERCEPT, *spec.terms]:
+            by_fold = F.create_map(*[F.lit(v) for k in sorted(mom.parts) for v in (k, fits[spec.name, k].beta.get(term, 0.0))])
+            value = value + by_fold[fold] * (F.lit(1.0) if term == INTERCEPT else term_column(term))
+        return value
+
+    errors = rows.select("id", *[error(s).alias(s.name) for s in specs])
+    means = cut_lineage(errors.groupBy(F.col("id").alias("_id")).agg(*[F.avg(s.name).alias(f"_{s.name}") for s in specs]))
+    joined = errors.join(sized_lookup(means), F.col("id") == F.col("_id"))
+    centred = F.explode(F.array(*[F.struct(F.lit(s.name).alias("model"), (F.col(s.name) - F.col(f"_{s.name}")).alias("error")) for s in specs]))
+    scores = joined.select(centred.alias("e")).groupBy("e.model").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.sqrt(F.avg(F.col("e.error") ** 2)).alias("rmse"), F.avg(F.abs("e.error")).alias("mae")
+    )
+    return scores.withColumn("position", F.row_number().over(Window.orderBy("rmse", "model")))
+
+
+def cross_validate_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six term sets of the catalog ranked by their errors on the signal of subjects left out."""
+    specs = [ModelSpec(name, RESPONSE, terms, RANDOM_SLOPE) for name, terms in CATALOG_FIXED.items()]
+    return cross_validated_errors(fit_rows(spark, base_dir), specs)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from restwave.models.fit import fit_from_moments, fit_many, compute_moments, model_rows
-from restwave.models.profiled import chi2_sf
+from restwave.models.tails import chi2_sf
 from restwave.models.terms import RANDOM_INTERCEPT, RANDOM_SLOPE, ModelSpec, ladder_specs
 
 
