@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from restwave.models.profiled import Profile, covariance_ratio, profile, subject_terms
 
-# A search has converged when another Newton step can gain no more than this, and no direction bends down.
+# A search ends when another Newton step can gain no more than this, and no direction bends down.
+# Where rounding keeps it from getting there, it has converged if the gain is this small a share of the deviance.
 GAIN_TOL = 1e-12
+CONVERGED_SHARE = 1e-10
 MAX_STEPS = 60
 STEP_LENGTHS = (1.0, 0.3, 0.03)
 # Deviances this close, relative to their size, differ by rounding.
@@ -138,8 +140,8 @@ def search(subjects: DataFrame, width: int, problems: list[Problem], max_steps:
         for k in sorted(active):
             step, gain = _newton(found[k].best)
             exact = found[k].best.r2 <= 1e-13 * problems[k].c[-1, -1]
-            found[k].converged = gain <= GAIN_TOL and not exact
-            if found[k].converged or exact or found[k].steps >= max_steps or scale[k] < 1e-6:
+            found[k].converged = gain <= max(GAIN_TOL, CONVERGED_SHARE * abs(found[k].best.deviance)) and not exact
+            if gain <= GAIN_TOL or exact or found[k].steps >= max_steps or scale[k] < 1e-6:
                 active.discard(k)
             else:
                 points += [(k, found[k].best.theta + scale[k] * length * step) for length in STEP_LENGTHS]

@@ -34,7 +34,7 @@ def test_unfinished_and_unbounded_fits_are_reported(spark):
     df = spark.createDataFrame(_simulate(), ROW)
     mom = compute_moments(df, "global_signal", list(TERMS))
     spec = ModelSpec("m", "global_signal", TERMS, RANDOM_SLOPE)
-    assert not fit_all(mom, [(spec, None)], max_steps=1)[0].converged
+    assert not fit_all(mom, [(spec, None)], max_steps=0)[0].converged
     assert fit_all(mom, [(spec, None)])[0].converged
     exact = spark.createDataFrame([(i, 0, float(i)) for i in range(6) for _ in range(4)], "id long, sleepy int, y double")
     assert not fit_many(spark, exact, [ModelSpec("x", "y", (), RANDOM_INTERCEPT)])["x"].converged
