@@ -19,17 +19,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+# Tables that ``stored`` has written for steps still under way.
+intermediate: list[str] = []
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as a Parquet table in the shared folder and read back.
 
     Later steps read the table instead of repeating the work, also after an
     executor is lost.
     """
-    path = run_dir(df.sparkSession, job)
+    return _written(df, run_dir(df.sparkSession, job))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``written`` as an intermediate table, which ``remove_intermediate`` removes."""
+    path = run_dir(df.sparkSession, job)
+    intermediate.append(path)
+    return _written(df, path)
+
+
+def remove_intermediate(spark: SparkSession) -> None:
+    """Remove the tables that ``stored`` has written so far; results that rest on them must be written by now."""
+    while intermediate:
+        path = spark._jvm.org.apache.hadoop.fs.Path(intermediate.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

@@ -147,7 +147,9 @@ def judge(rows: DataFrame, fitted: DataFrame, max_distance: float = MAX_DISTANCE
     """``rows`` of ``described`` with ``distance``, scaled to a chi-square of the bulk, and ``kept``."""
     scale = F.greatest(F.col("bulk") / BULK_DISTANCE, F.lit(1.0))
     scored = join_lookup(rows, fitted, GROUP, "left").withColumn("distance", distance() / scale)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance))
+    # One condition, since a part of it that needs no estimates would be moved ahead of the join and computed again there.
+    limit = F.when(F.col("base_failed"), F.lit(-1.0)).otherwise(F.lit(float(max_distance)))
+    return scored.withColumn("kept", F.coalesce("distance", F.lit(0.0)) <= limit)
 
 
 def keep_good(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
