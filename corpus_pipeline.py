@@ -1,7 +1,9 @@
 """Cleaning of a document table for language-model training, as a row of stages.
 
 Each stage works on what the one before kept and is written as Parquet in between.
-All but the last return the columns of ``documents``; the last gives piece ids.
+All but the last return the columns of ``documents``; the last gives piece ids. A stage
+starts once the one before has been written, and removes the intermediate tables of that
+one. Null texts count as empty, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restwave.llm import passages, personal_data, pieces, quality, simhash
-from restwave.llm.common import read_table, stored
+from restwave.llm.common import read_table, remove_intermediate, written
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,16 +24,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    remove_intermediate(spark)
     return simhash.one_of_each_group(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
+    remove_intermediate(spark)
     return passages.without_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced and lengths counted anew."""
+    remove_intermediate(spark)
     redacted = personal_data.redact(docs)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -41,6 +46,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document that is left."""
+    remove_intermediate(spark)
     return pieces.encode_documents(docs)
 
 
@@ -57,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of the documents in ``sf_dir`` that pass all stages."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = written(stage(spark, docs, sf_dir), name)
     return docs
