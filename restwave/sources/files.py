@@ -15,12 +15,12 @@ the same file, found from a one-row-per-split count table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restwave.config import Signal
+from restwave.operators.joins import join_lookup
+from restwave.session import cut_lineage
 from restwave.sources.frames import FRAME_VALUES
 
 
@@ -71,49 +71,27 @@ def read_event_folder(spark: SparkSession, path: str, signal: Signal) -> DataFra
     )
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """(path, header) of every file: the first line of the file's first split."""
-    text = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_pos"),
-    ).where(F.col("_split") == 0)
-    first = text.groupBy("_path").agg(F.min_by("value", "_pos").alias("header"))
-    return first.withColumn("header", F.regexp_replace("header", "\r$", ""))
-
-
 def read_frame_folder(spark: SparkSession, path: str, numeric: list[str] | None = None) -> DataFrame:
     """A folder of wide confound TSVs as landed rows, matching columns by lower-cased header name.
 
-    Files are grouped by their exact header; each group is read with its own
-    column list and the groups are stacked by name, so reordered, extra or
-    upper-case columns land in the right place and absent ones are NULL.
-    ``framewise_displacement`` stays text (it holds 'n/a'); the ``numeric``
-    columns are read as doubles, junk as NULL.
+    All files are read in one scan. A file's header, its first line, gives the place of
+    every column in that file, so reordered, extra or upper-case columns land in the right
+    place and absent ones are NULL. ``framewise_displacement`` stays text (it holds 'n/a');
+    the ``numeric`` columns are read as doubles, junk as NULL.
     """
     numeric = numeric if numeric is not None else [c for c in FRAME_VALUES if c != "framewise_displacement"]
-    headers = _headers(spark, path)
-    distinct = [r["header"] for r in headers.select("header").distinct().collect()]
-    parts = []
-    for header in distinct:
-        names = [h.strip().strip('"') for h in header.split("\t")]
-        schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
-        df = spark.read.option("header", True).option("sep", "\t").schema(schema).csv(path)
-        df = _positioned(df)
-        files = headers.where(F.col("header") == F.lit(header)).select("_path")
-        df = df.join(files, "_path", "left_semi")
-        renamed = df.select(
-            *[F.col(f"_c{i}").alias(n.lower()) for i, n in enumerate(names)],
-            "_file", "_path", "_split", "_mtime", "_pos",
-        )
-        parts.append(renamed)
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    for c in FRAME_VALUES:
-        if c not in stacked.columns:
-            stacked = stacked.withColumn(c, F.lit(None).cast("string"))
-    numbered = number_lines(stacked)
-    values = [(_trimmed(c).try_cast("double") if c in numeric else F.col(c)).alias(c) for c in FRAME_VALUES]
-    return numbered.select(
-        F.col("_file").alias("file_name"), "line_no", *values,
+    lines = number_lines(_positioned(spark.read.text(path)))
+    cells = F.transform(F.split(F.col("value"), "\t"), lambda c: F.regexp_replace(c, r'^\s*"?|"?\s*$', ""))
+    lines = lines.select("_file", "_path", "_mtime", "line_no", cells.alias("_cells"))
+    names = F.transform("_cells", F.lower)
+    places = F.struct(*[F.array_position(names, c).cast("int").alias(c) for c in FRAME_VALUES])
+    # One row per file, kept so that the join below never reads the files again.
+    headers = cut_lineage(lines.where("line_no = 1").select("_path", places.alias("_places")))
+    rows = join_lookup(lines.where("line_no > 1"), headers, "_path")
+    found = {c: F.when(F.col("_places")[c] > 0, F.get("_cells", F.col("_places")[c] - 1)) for c in FRAME_VALUES}
+    values = [(v.try_cast("double") if c in numeric else F.nullif(v, F.lit(""))).alias(c) for c, v in found.items()]
+    return rows.select(
+        F.col("_file").alias("file_name"), (F.col("line_no") - 1).alias("line_no"), *values,
         F.col("_mtime").cast("timestamp_ntz").alias("landed_at"),
     )
 

@@ -31,11 +31,15 @@ def _mean(values):
     return sum(v) / len(v) if v else None
 
 
-def dense_rolling(epochs, hz, window, rate=None, early_area=False):
-    """Statistics at every sample 1..last event; returns dict sample -> tuple of stats."""
+def dense_rolling(epochs, hz, window, early_area=False, plausible=None):
+    """Statistics at every sample 1..last event; returns dict sample -> tuple of stats.
+
+    Rates outside the ``plausible`` range are masked first; the last one inside is carried on.
+    """
     e, t, dt, bpm, area = dense_rates(epochs, hz)
-    if rate is not None:
-        bpm = rate(bpm)
+    if plausible is not None:
+        bpm = np.where((bpm >= plausible[0]) & (bpm <= plausible[1]), bpm, np.nan)
+        area[2:] = dt[2:] * (bpm[2:] + bpm[1:-1]) / 2.0
     last = int(e[-1])
     pos = {int(x): i for i, x in enumerate(e)}
     fill = [None] * (last + 1)
@@ -43,7 +47,8 @@ def dense_rolling(epochs, hz, window, rate=None, early_area=False):
     for s in range(1, last + 1):
         if s in pos:
             v = bpm[pos[s]]
-            cur = None if math.isnan(v) else v
+            if not math.isnan(v):
+                cur = v
         fill[s] = cur
     W = window
     auc = [None] * (last + 1)
