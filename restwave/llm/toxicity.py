@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restwave.llm.common import read_table, text_or_empty
+from restwave.llm.common import read_table, stored, text_or_empty
 
 DECAY = 0.6
 GAPS = [(a, b) for a in range(3) for b in range(3) if a + b <= 2]
@@ -246,11 +246,16 @@ def calibrated(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> Tox
 
 
 def training_texts(documents: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """At most ``MAX_TRAINING_TEXTS`` labelled texts, spread evenly over the ids."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic")
-    usable = documents.select("doc_id", "text").where(F.length("text") <= MAX_TRAINING_CHARS)
-    rows = usable.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "text", "toxic").limit(MAX_TRAINING_TEXTS)
-    return rows.select("text", F.col("toxic").cast("int").alias("toxic")).toPandas()
+    """At most ``MAX_TRAINING_TEXTS`` labelled texts of up to ``MAX_TRAINING_CHARS`` characters, spread evenly over the ids.
+
+    They are chosen by id first, so that no other text is moved.
+    """
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    short = documents.where(F.length("text") <= MAX_TRAINING_CHARS)
+    chosen = short.select("doc_id").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MAX_TRAINING_TEXTS)
+    chosen = F.broadcast(stored(chosen.distinct(), "training-rows"))
+    rows = short.select("doc_id", "text").join(chosen, "doc_id").toPandas()
+    return rows.sort_values(["doc_id", "text", "toxic"]).head(MAX_TRAINING_TEXTS)[["text", "toxic"]]
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
