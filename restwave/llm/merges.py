@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 NEVER = float("inf")
+# Pairs of neighbours remembered.
+MAX_PAIRS = 1 << 20
 
 
 class Merges:
@@ -24,6 +26,7 @@ class Merges:
         self.rank = rank
         self.longest = max(map(len, tokens), default=1)
         self._parts: dict[str, tuple[str, str, float] | None] = {}
+        self._edges: tuple[dict, dict] = ({}, {})
         self._fits: dict[tuple[str, str], bool] = {}
 
     def parts(self, token: str) -> tuple[str, str, float] | None:
@@ -44,11 +47,17 @@ class Merges:
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """Symbols that stand at one side of ``token`` while it forms, each with the rank that ends it."""
+        found = self._edges[side].get(token)
+        if found is not None:
+            return found
+        whole = token
         edge, ends = [(token, NEVER)], NEVER
         while len(token) > 1:
             split = self.parts(token)
             token, ends = split[side], split[2]
             edge.append((token, ends))
+        if whole in self.tokens:
+            self._edges[side][whole] = edge
         return edge
 
     def fits(self, left: str | None, right: str) -> bool:
@@ -57,6 +66,8 @@ class Merges:
             return True
         pair = (left, right)
         if pair not in self._fits:
+            if len(self._fits) >= MAX_PAIRS:
+                self._fits.clear()
             # Of two merges with one rank, the one further left comes first.
             self._fits[pair] = not any(
                 self.rank(a, b) < a_ends and self.rank(a, b) <= b_ends

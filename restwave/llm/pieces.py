@@ -29,8 +29,10 @@ from restwave.llm.merges import NEVER, Merges
 SPACE = "▁"
 MARKED_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MODEL_FILE = "piece_bpe_32k.model"
-# Words remembered between blocks.
+# Words remembered between blocks; beyond that, those not met lately are forgotten.
 MAX_KNOWN_WORDS = 500_000
+# Pieces are looked up by so many last letters.
+ENDING = 3
 
 
 class PieceModel:
@@ -49,33 +51,55 @@ class PieceModel:
             self.texts[i] = bytes([value])
         order = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
         self.merges = Merges(set(self.ids), lambda a, b: order.get(a + b, NEVER))
-        self.known: dict[str, list[int]] = {}
-
-    def piece_ids(self, piece: str) -> list[int]:
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.pieces = {piece: self.piece_ids(piece) for piece in self.ids if self.merges.is_token(piece)}
+        self.sizes: dict[str, list[int]] = {}
+        self.long: dict[str, set[int]] = {}
+        for piece in self.pieces:
+            self.long.setdefault(piece[-ENDING:], set()).add(len(piece))
+
+    def piece_ids(self, piece: str) -> tuple[int, ...]:
+        # Python's garbage collector passes over tuples of numbers, but not over lists.
         found = self.ids.get(piece)
-        return [found] if found is not None else [self.bytes[b] for b in piece.encode()]
+        return (found,) if found is not None else tuple(self.bytes[b] for b in piece.encode())
+
+    def sizes_with(self, ending: str) -> list[int]:
+        """Sizes of the pieces that can end in these last letters, longest first."""
+        shorter = {k for k in range(2, min(len(ending), ENDING - 1) + 1) if ending[-k:] in self.pieces}
+        whole = self.long.get(ending, set()) if len(ending) == ENDING else set()
+        found = self.sizes[ending] = sorted(whole | shorter | {1}, reverse=True)
+        return found
+
+    def recall(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that are new; the others are remembered for longer."""
+        if len(self.known) > MAX_KNOWN_WORDS // 2:
+            self.known, self.older = {}, self.known
+        unknown = {word for word in words if word not in self.known}
+        met = {word: self.older[word] for word in unknown if word in self.older}
+        self.known.update(met)
+        return unknown - met.keys()
 
     def learn(self, words: set[str]) -> None:
         """Encodes ``words`` in sorted order, sharing the work for common prefixes."""
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        tokens, longest = self.merges.tokens, self.merges.longest
-        is_token, fits = self.merges.is_token, self.merges.fits
-        before, last = "", [None]
-        for word in sorted(words - self.known.keys()):
-            shared = len(os.path.commonprefix([before, word]))
-            del last[shared + 1 :]
+        pieces, fits, sizes_of = self.pieces, self.merges.fits, self.sizes
+        # For each place in the word, the last piece of the best path there and the ids of all its pieces.
+        before, last, paths = "", [None], [()]
+        for word in sorted(self.recall(words)):
+            shared = min(len(before), len(word))
+            while not word.startswith(before[:shared]):
+                shared -= 1
+            del last[shared + 1 :], paths[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if (piece in tokens or start == end - 1) and is_token(piece) and fits(last[start], piece):
-                        last.append(piece)
-                        break
-            path, end = [], len(word)
-            while end:
-                path.append(last[end])
-                end -= len(last[end])
-            self.known[word] = [i for piece in reversed(path) for i in self.piece_ids(piece)]
+                ending = word[end - ENDING if end > ENDING else 0 : end]
+                for size in sizes_of.get(ending) or self.sizes_with(ending):
+                    if size <= end:
+                        piece = word[end - size : end]
+                        if (size == 1 or piece in pieces) and fits(last[end - size], piece):
+                            last.append(piece)
+                            paths.append(paths[end - size] + (pieces.get(piece) or self.piece_ids(piece)))
+                            break
+            self.known[word] = paths[-1]
             before = word
 
     def encode(self, texts: list[str]) -> list[list[int]]:
