@@ -7,9 +7,9 @@ An element is the count of an extension, and with its prefix the phrase one word
 the same table holds the totals of both parts of a cut, and the largest element of a
 phrase's stripe tells whether a longer phrase makes it needless.
 
-Nearly all phrases are rare. Words and pairs are first counted by hash, and a filter of
-fixed size keeps those that may be frequent. Stripes are then built only where every pair
-of neighbours passes. The filter lets too many through, never too few, so counts are exact.
+Nearly all phrases are rare. Words and pairs are first counted by hash, then triples of
+frequent pairs, and a filter of fixed size keeps those that may be frequent. Stripes are
+then built only where every pair and triple of neighbours passes. The filter lets too many through, never too few, so counts are exact.
 """
 
 from __future__ import annotations
@@ -90,31 +90,45 @@ def by_language(batches: Iterator[pa.RecordBatch], known: Words) -> Iterator[tup
     yield from ((lang, np.array(words)) for lang, words in waiting.items())
 
 
-def phrase_keys(lang: str, words: np.ndarray, known: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the word at each place and of the pair that starts there, in their language."""
+def phrase_keys(lang: str, words: np.ndarray, known: Words) -> tuple[np.ndarray, ...]:
+    """Hashes of the word at each place and of the pair and triple that start there, in their language."""
     own = np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), dtype=np.uint64)
     single = mixed(known.known_hashes()[words] + own)
-    return single, mixed(single[:-1] * MIXER + single[1:])
+    pairs = mixed(single[:-1] * MIXER + single[1:])
+    return single, pairs, mixed(pairs[:-1] * MIXER + single[2:])
 
 
 def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits set for the hashes of all words and pairs of ``texts`` that occur ``least`` times."""
+    """Bits set for the hashes of all words, pairs and triples of ``texts`` that occur ``least`` times."""
+    short = counted_bits(texts, least, None)
+    return short | counted_bits(texts, least, short)
+
+
+def counted_bits(texts: DataFrame, least: int, bits: np.ndarray | None) -> np.ndarray:
+    """The filter of words and pairs, or with their ``bits`` that of triples made of frequent pairs."""
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words()
         for lang, words in by_language(batches, known):
-            single, pairs = phrase_keys(lang, words, known)
-            used = words > 0
-            for keys in (single[used], pairs[used[:-1] & used[1:]]):
+            single, pairs, triples = phrase_keys(lang, words, known)
+            linked = (words[:-1] > 0) & (words[1:] > 0)
+            if shared.value is None:
+                wanted = [single[words > 0], pairs[linked]]
+            else:
+                linked &= passes(shared.value, pairs)
+                wanted = [triples[linked[:-1] & linked[1:]]]
+            for keys in wanted:
                 key, n = np.unique(keys, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
     counts = texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     place = F.pmod("key", F.lit(FILTER_WORDS * 64))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    words = counts.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_WORDS, dtype=np.int64)
-    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return bits.view(np.uint64)
+    found = counts.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+    out = np.zeros(FILTER_WORDS, dtype=np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out.view(np.uint64)
 
 
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -133,9 +147,10 @@ def phrase_stripes(texts: DataFrame, least: int, most_words: int) -> DataFrame:
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words()
         for lang, words in by_language(batches, known):
-            single, pairs = phrase_keys(lang, words, known)
+            single, pairs, triples = phrase_keys(lang, words, known)
             used = words > 0
             linked = used[:-1] & used[1:] & passes(shared.value, pairs)
+            chained = linked[:-1] & linked[1:] & passes(shared.value, triples)
             spelled = list(known)
             yield rows(lang, [None], [None], [int(used.sum())])
             at = np.flatnonzero(used & passes(shared.value, single))
@@ -147,9 +162,11 @@ def phrase_stripes(texts: DataFrame, least: int, most_words: int) -> DataFrame:
                 prefixes, following = [texts_of[k] for k in stripe], [spelled[k].decode() for k in word]
                 yield rows(lang, prefixes, following, n)
                 texts_of = [f"{p} {w}" if p else w for p, w in zip(prefixes, following)]
+                # A phrase grows by one word if that word's last pair, and then triple, may be frequent.
+                joined, back = (linked, 1) if size == 1 else (chained, 2)
                 inside = at + size < len(words)
                 longer = np.zeros(len(at), dtype=bool)
-                longer[inside] = linked[at[inside] + size - 1]
+                longer[inside] = joined[at[inside] + size - back]
                 at, prefix = at[longer], element[longer]
 
     def rows(lang: str, prefixes: list, words: list, n: list | np.ndarray) -> pa.RecordBatch:
