@@ -1,8 +1,9 @@
 """Phrases whose words occur together more often than by chance, counted in stripes.
 
 A stripe belongs to a prefix and counts the words that follow it. Each task builds stripes
-for its texts, and adding them up element by element gives those of the corpus. They are
-kept as rows (prefix, word, n), so that many tasks can share the stripe of a common prefix.
+for its texts, and adding them up element by element gives those of the corpus. Their
+elements (prefix, word, n) are dealt to buckets, so that many tasks share the stripe of a
+common prefix.
 An element is the count of an extension, and with its prefix the phrase one word longer; so
 the same table holds the totals of both parts of a cut, and the largest element of a
 phrase's stripe tells whether a longer phrase makes it needless.
@@ -15,10 +16,13 @@ then built only where every pair and triple of neighbours passes. The filter let
 from __future__ import annotations
 
 import hashlib
+import itertools
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -142,6 +146,7 @@ def phrase_stripes(texts: DataFrame, least: int, most_words: int) -> DataFrame:
     Single words have an empty prefix. The row without prefix and word counts all words.
     """
     spark = texts.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(frequent_filter(texts, least))
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +157,7 @@ def phrase_stripes(texts: DataFrame, least: int, most_words: int) -> DataFrame:
             linked = used[:-1] & used[1:] & passes(shared.value, pairs)
             chained = linked[:-1] & linked[1:] & passes(shared.value, triples)
             spelled = list(known)
-            yield rows(lang, [None], [None], [int(used.sum())])
+            found = [([None], [None], [int(used.sum())], [""])]
             at = np.flatnonzero(used & passes(shared.value, single))
             # Each stripe's prefix has a number, so that prefix and next word make up one number.
             prefix, texts_of = np.zeros(len(at), dtype=np.int64), [""]
@@ -160,21 +165,34 @@ def phrase_stripes(texts: DataFrame, least: int, most_words: int) -> DataFrame:
                 elements, element, n = np.unique(prefix * len(spelled) + words[at + size - 1], return_inverse=True, return_counts=True)
                 stripe, word = np.divmod(elements, len(spelled))
                 prefixes, following = [texts_of[k] for k in stripe], [spelled[k].decode() for k in word]
-                yield rows(lang, prefixes, following, n)
                 texts_of = [f"{p} {w}" if p else w for p, w in zip(prefixes, following)]
+                found.append((prefixes, following, n.tolist(), texts_of))
                 # A phrase grows by one word if that word's last pair, and then triple, may be frequent.
                 joined, back = (linked, 1) if size == 1 else (chained, 2)
                 inside = at + size < len(words)
                 longer = np.zeros(len(at), dtype=bool)
                 longer[inside] = joined[at[inside] + size - back]
                 at, prefix = at[longer], element[longer]
-
-    def rows(lang: str, prefixes: list, words: list, n: list | np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(n), pa.string()), pa.array(prefixes, pa.string()), pa.array(words, pa.string()), pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "word", "n"])
-
-    stripes = texts.mapInArrow(built, "lang string, prefix string, word string, n long")
-    return stripes.groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("word").isNull())
+            yield dealt(lang, *(list(itertools.chain.from_iterable(c)) for c in zip(*found)))
+
+    def dealt(lang: str, prefixes: list, words: list, n: list, phrases: list) -> pa.RecordBatch:
+        """The elements as a row for each bucket; a common prefix is spread over all of them."""
+        bucket = np.array([zlib.crc32(phrase.encode()) % buckets for phrase in phrases])
+        order = np.argsort(bucket, kind="stable")
+        heads = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        ends = pa.array(np.append(heads, len(order)), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(c, t).take(pa.array(order))) for c, t in ((prefixes, pa.string()), (words, pa.string()), (n, pa.int64()))]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[order][heads], pa.int32()), pa.array([lang] * len(heads)), *lists], ["bucket", "lang", "prefix", "word", "n"])
+
+    def merged(rows: pa.Table) -> pa.Table:
+        """The stripes' elements in one bucket, added up over all texts."""
+        rows = rows.combine_chunks()
+        columns = {"lang": rows["lang"].take(pc.list_parent_indices(rows["n"]))} | {c: pc.list_flatten(rows[c]) for c in ("prefix", "word", "n")}
+        total = pa.table(columns).group_by(["lang", "prefix", "word"]).aggregate([("n", "sum")]).rename_columns(["lang", "prefix", "word", "n"])
+        return total.filter(pc.or_(pc.greater_equal(total["n"], least), pc.is_null(total["word"])))
+
+    packed = texts.mapInArrow(built, "bucket int, lang string, prefix array<string>, word array<string>, n array<long>")
+    return packed.groupBy("bucket").applyInArrow(merged, "lang string, prefix string, word string, n long")
 
 
 def mine_collocations(documents: DataFrame, least: int = LEAST_COUNT, most_words: int = MOST_WORDS, reported: int = REPORTED) -> DataFrame:
