@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restwave.llm.boosting import Tree, fit_trees, score_column, tree_scores
-from restwave.llm.common import read_table, stored, text_or_empty
+from restwave.llm.common import let, read_table, stored, text_or_empty
 from restwave.llm.personal_examples import labelled_examples
-from restwave.llm.spans import SPANS, count_kind, listed, match_spans, overlaps_any
+from restwave.llm.spans import SPANS, carried, count_kind, in_runs, listed, match_spans, near, overlaps_any
 
 KINDS = ["email", "ip", "card", "phone", "likely"]
 EMAIL, IP, CARD, PHONE, LIKELY = range(5)
@@ -31,11 +31,11 @@ EMAIL, IP, CARD, PHONE, LIKELY = range(5)
 EMAIL_PATTERN = (
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 )
-IP_PATTERN = r"[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
+IP_PATTERN = r"(?<![0-9])[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
 CARD_PATTERN = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE_PATTERN = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-MAIL_LIKE = r"[A-Za-z0-9._%+-]++(?:@|\x20?[\[(](?i:at)[\])]\x20?)[A-Za-z0-9-]++(?:(?:\.|\x20?[\[(](?i:dot)[\])]\x20?)[A-Za-z0-9-]++)*+"
+MAIL_LIKE = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:@|\x20?[\[(](?i:at)[\])]\x20?)[A-Za-z0-9-]++(?:(?:\.|\x20?[\[(](?i:dot)[\])]\x20?)[A-Za-z0-9-]++)*+"
 NUMBER_LIKE = r"[+(]?[0-9](?:[\x20().-]{0,3}[0-9]){6,}+"
 # Words that announce a contact or a record, with up to two short words between them and the candidate.
 CUES = r"(?i)(?<![a-z])(?:phone|telefono|teléfono|telefon|tel|tél|call|ll[aá]m\w*|appel\w*|ruf|reach|fax|mobile?|cell|card|visa|e-?mail|contact|kontakt)(?![a-z])(?:\W{1,3}\w{1,6}){0,2}\W{0,3}$"
@@ -109,18 +109,30 @@ def with_candidates(documents: DataFrame) -> DataFrame:
     """``documents`` with ``base`` (exact spans) and ``candidates`` (spans, features, overlap with base)."""
     text = text_or_empty()
 
-    def described(span: Column) -> Column:
-        start = F.greatest(F.lit(1), span["start"] + 1 - CUE_REACH)
-        before = F.substring(text, start, span["start"] + 1 - start)
+    def described(span: Column, around: Column) -> Column:
+        start = F.greatest(F.lit(0), span["start"] - CUE_REACH)
+        before = F.substring(around["text"], start - around["start"] + 1, span["start"] - start)
         features = candidate_features(span, before)
         return F.struct(
             span.alias("span"),
-            overlaps_any(span, F.col("base")).alias("exact"),
+            overlaps_any(span, around["base"]).alias("exact"),
             *[f.alias(name) for f, name in zip(features, FEATURES)],
         )
 
+    def described_run(run: Column) -> Column:
+        starts = F.transform(run, lambda s: s["start"])
+        first = F.greatest(F.lit(0), F.array_min(starts) - CUE_REACH)
+        around = F.struct(
+            first.alias("start"),
+            F.substring(text, first + 1, F.array_max(starts) - first).alias("text"),
+            near(run, F.col("base")).alias("base"),
+        )
+        return let(around, lambda a: F.transform(run, lambda s: described(s, a)))
+
     proposed = F.concat(match_spans(text, MAIL_LIKE, LIKELY), match_spans(text, NUMBER_LIKE, LIKELY))
-    return documents.withColumn("base", exact_spans(text)).withColumn("candidates", F.transform(proposed, described))
+    return documents.withColumn("base", exact_spans(text)).withColumn(
+        "candidates", F.flatten(F.transform(in_runs(proposed), described_run))
+    )
 
 
 @dataclass(frozen=True)
@@ -206,15 +218,28 @@ def redact(documents: DataFrame, mark: str = "[removed]", precision: float = DEF
 
 def without_spans(text: Column, spans: Column, mark: str) -> Column:
     """``text`` with ``mark`` for each run of overlapping ``spans``, which are ordered by start."""
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        joined = F.when(s["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(gap, F.lit(mark))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), joined.alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(
-        spans, start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    )
+    def clean(run: Column, at: Column) -> Column:
+        piece = F.substring(text, at + 1, F.array_max(F.transform(run, lambda s: s["start"])) - at)
+
+        def step(before: Column, done: Column, s: Column) -> Column:
+            gap = F.substring(before, done["at"] - at + 1, s["start"] - done["at"])
+            joined = F.when(s["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(gap, F.lit(mark))))
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), joined.alias("parts"))
+
+        start = F.struct(at.alias("at"), F.array().cast("array<string>").alias("parts"))
+        return let(piece, lambda p: F.aggregate(run, start, lambda done, s: step(p, done, s), lambda done: F.array_join(done["parts"], "")))
+
+    def joined_runs(runs: Column) -> Column:
+        ends = carried(runs, lambda at, run: F.greatest(at, F.array_max(F.transform(run, lambda s: s["end"]))))
+        return let(
+            ends,
+            lambda e: F.concat(
+                F.array_join(F.transform(runs, lambda run, i: clean(run, e[i])), ""),
+                F.substring(text, F.element_at(e, -1) + 1, F.length(text)),
+            ),
+        )
+
+    return let(in_runs(spans), joined_runs)
 
 
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restwave.llm.common import read_table, stored, text_or_empty
-from restwave.llm.spans import count_kind, listed, match_spans, overlaps_any
+from restwave.llm.spans import apart_from, count_kind, listed, match_spans
 
 KINDS = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
 ASSIGN, ACCESS, HEX, IDENTIFIER, SECRET, ENDPOINT = range(6)
@@ -75,7 +75,7 @@ def find_secrets(documents: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
 
 def link_parts(scanned: DataFrame, reach: int) -> DataFrame:
     """Weak spans (row, span) with at most ``reach`` code points between them and a complementary part."""
-    new = F.filter("weak", lambda s: ~overlaps_any(s, F.col("base")))
+    new = apart_from(F.col("weak"), F.col("base"))
     parts = scanned.where(F.size("weak") > 0).select("row", F.explode(F.concat("base", new)).alias("span"))
     is_secret = F.col("span.kind").isin(ASSIGN, HEX, SECRET)
     secrets = parts.where(is_secret).select(
