@@ -33,7 +33,8 @@ class Direction:
         self.weights = (rng.standard_normal((inputs + hidden, 4 * hidden)) / np.sqrt(inputs + hidden)).astype(np.float32)
         self.bias = np.concatenate([np.zeros(hidden), np.ones(hidden), np.zeros(2 * hidden)]).astype(np.float32)
 
-    def forward(self, x: np.ndarray) -> tuple[np.ndarray, list]:
+    def forward(self, x: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+        """Outputs, and the steps that ``backward`` needs if ``learning``."""
         n, d = len(x), self.hidden
         h, c = np.zeros((n, d), np.float32), np.zeros((n, d), np.float32)
         out, steps = np.empty((n, x.shape[1], d), np.float32), []
@@ -45,7 +46,8 @@ class Direction:
             before, c = c, keep * c + take * new
             h = show * np.tanh(c)
             out[:, t] = h
-            steps.append((joined, take, keep, show, new, before, c))
+            if learning:
+                steps.append((joined, take, keep, show, new, before, c))
         return out, steps
 
     def backward(self, steps: list, d_out: np.ndarray) -> list[np.ndarray]:
@@ -79,9 +81,9 @@ class SequenceLabeller:
         self.sides = [Direction(inputs, hidden, rng) for _ in range(2)]
         self.top = (rng.standard_normal(2 * hidden + 1) * 0.1).astype(np.float32)
 
-    def _run(self, x: np.ndarray, used: np.ndarray):
-        ahead, steps = self.sides[0].forward(x)
-        back, back_steps = self.sides[1].forward(turned(x, used))
+    def _run(self, x: np.ndarray, used: np.ndarray, learning: bool):
+        ahead, steps = self.sides[0].forward(x, learning)
+        back, back_steps = self.sides[1].forward(turned(x, used), learning)
         both = np.concatenate([ahead, turned(back, used), np.ones((*used.shape, 1), np.float32)], axis=2)
         return both, steps, back_steps
 
@@ -89,14 +91,14 @@ class SequenceLabeller:
         if not sequences:
             return []
         x, used = padded(sequences)
-        chance = sigmoid(self._run(x, used)[0] @ self.top)
+        chance = sigmoid(self._run(x, used, learning=False)[0] @ self.top)
         return [row[: len(s)] for row, s in zip(chance, sequences)]
 
     def gradients(self, sequences: list[np.ndarray], answers: list[np.ndarray]) -> list[np.ndarray]:
         """Gradients of the mean logistic loss, in the order of ``parameters``."""
         x, used = padded(sequences)
         wanted = padded([a[:, None] for a in answers])[0][:, :, 0]
-        both, steps, back_steps = self._run(x, used)
+        both, steps, back_steps = self._run(x, used, learning=True)
         d_score = (sigmoid(both @ self.top) - wanted) * used / used.sum()
         d_both = d_score[:, :, None] * self.top
         d = self.sides[0].hidden

@@ -3,9 +3,9 @@
 A page is read as a sequence of text blocks. Each is described by the tags and names
 around it and by hashed words, and a bidirectional network labels it with the whole
 page as context. It learns from pages that mark their article themselves. Their
-blocks also appear with names exchanged for others of the same meaning, and with
-notices, comments and the like put between them, so that the network knows names
-which the sample does not use.
+blocks also appear with names exchanged for others of the same meaning, left out or
+repeated, and with notices, comments and the like put between them, so that the network
+knows names which the sample does not use and pages of any length.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restwave.llm.common import read_table, text_or_empty
+from restwave.llm.common import read_table, stored, text_or_empty
 from restwave.llm.lstm import SequenceLabeller
 
 NAME_SLOTS, WORD_SLOTS = 96, 16
-TRAINING_PAGES = 400
-PAGES_AT_A_TIME = 64
+# The labeller learns from at most so many pages, of at most so many characters each.
+TRAINING_PAGES, MAX_TRAINING_CHARS = 400, 200_000
+# Pages are labelled together up to these numbers of pages and of blocks, padding included.
+PAGES_AT_A_TIME, BLOCKS_AT_A_TIME = 64, 16_384
 
 MAIN_NAMES = ["article", "main", "content", "post", "entry", "story"]
 OTHER_NAMES = [
@@ -33,6 +35,7 @@ OTHER_NAMES = [
     "sponsored", "cookie", "consent", "notice", "popup", "newsletter", "subscribe", "comment", "comments", "reply",
     "related", "share", "social", "breadcrumb", "widget", "copyright", "login",
 ]
+PLAIN_TAGS = ["div", "p", "section"]
 HIDDEN_TAGS = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "select", "textarea"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE_TAGS = {
@@ -60,6 +63,13 @@ class BlockReader(HTMLParser):
         self.around: frozenset[str] = frozenset()
         self.blocks: list[tuple[frozenset[str], str]] = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """End of the section at ``i``; one of an unknown kind counts as a comment, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -139,11 +149,17 @@ def examples(pages: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
             name: str(rng.choice(OTHER_NAMES)) for name in OTHER_NAMES
         }
         for (names, text), is_main in zip(blocks, main):
-            altered.append((frozenset(other_name.get(n, n) for n in names), text, is_main))
+            # Blocks are left out or repeated, so that their number and places tell nothing.
+            renamed = {other_name.get(n, n) for n in names}
+            if rng.random() < 0.5:
+                renamed.add(str(rng.choice(PLAIN_TAGS)))
+            altered += [(frozenset(renamed), text, is_main)] * int(rng.choice([0, 1, 1, 2, 4]))
             if rng.random() < 0.25:
                 words = blocks[int(rng.integers(len(blocks)))][1].split()[: int(rng.integers(1, 40))]
-                inserted = names.union([str(rng.choice(OTHER_NAMES)), str(rng.choice(["div", "p", "section"]))])
+                inserted = names.union([str(rng.choice(OTHER_NAMES)), str(rng.choice(PLAIN_TAGS))])
                 altered.append((inserted, " ".join(words), False))
+        if not altered:
+            continue
         rows.append(features([(names, text) for names, text, _ in altered]))
         answers.append(np.array([a for *_, a in altered], dtype=np.float32))
     return rows, answers
@@ -165,23 +181,38 @@ def main_texts(labeller: SequenceLabeller | None, pages: list[str]) -> list[str]
     out = [" ".join(text for _, text in b) for b in blocks]
     if labeller is None:
         return out
-    # Pages of similar length are labelled together.
-    order = sorted((i for i, b in enumerate(blocks) if b), key=lambda i: len(blocks[i]))
-    for at in range(0, len(order), PAGES_AT_A_TIME):
-        chosen = order[at : at + PAGES_AT_A_TIME]
+    # Pages of similar length are labelled together, very long ones alone.
+    order = sorted((i for i, b in enumerate(blocks) if b), key=lambda i: -len(blocks[i]))
+    while order:
+        size = min(PAGES_AT_A_TIME, max(1, BLOCKS_AT_A_TIME // len(blocks[order[0]])))
+        chosen, order = order[:size], order[size:]
         for i, chance in zip(chosen, labeller.predict([features(blocks[i]) for i in chosen])):
             out[i] = " ".join(text for (_, text), yes in zip(blocks[i], chance >= 0.5) if yes)
     return out
 
 
+def training_pages(pages: DataFrame) -> list[str]:
+    """At most ``TRAINING_PAGES`` pages that name a main part, spread evenly over the ids.
+
+    They are chosen by id first, so that no other page is moved. Of pages with the same id one counts.
+    """
+    named = rf"(?i)<(?:{'|'.join(MAIN_NAMES)})\b|(?:class|id|role)\s*=[^<>]*\b(?:{'|'.join(MAIN_NAMES)})\b"
+    usable = pages.where((F.length("html") <= MAX_TRAINING_CHARS) & F.col("html").rlike(named)).select("page_id", "html")
+    key = F.xxhash64("page_id")
+    chosen = usable.select(key.alias("key")).distinct().orderBy("key").limit(TRAINING_PAGES)
+    chosen = F.broadcast(stored(chosen, "training-pages"))
+    rows = usable.withColumn("key", key).join(chosen, "key").groupBy("key").agg(F.min("html").alias("html"))
+    return [r["html"] for r in sorted(rows.collect(), key=lambda r: r["key"])]
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages`` (page_id, url, html).
 
-    Null and empty pages have an empty text. The labeller learns from at most
-    ``TRAINING_PAGES`` pages, spread evenly over the ids.
+    Null and empty pages have an empty text. Repeated rows are read alike and all
+    kept. Pages of any length are read whole. If no page of the table names a main
+    part, there is nothing to learn from, and all visible text counts.
     """
-    sample = pages.where("html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id"), "html")
-    labeller = fit_labeller([r["html"] for r in sample.limit(TRAINING_PAGES).collect()])
+    labeller = fit_labeller(training_pages(pages))
 
     @F.pandas_udf("string")
     def extracted(html: pd.Series) -> pd.Series:
