@@ -197,11 +197,12 @@ def training_pages(pages: DataFrame) -> list[str]:
     They are chosen by id first, so that no other page is moved. Of pages with the same id one counts.
     """
     named = rf"(?i)<(?:{'|'.join(MAIN_NAMES)})\b|(?:class|id|role)\s*=[^<>]*\b(?:{'|'.join(MAIN_NAMES)})\b"
-    usable = pages.where((F.length("html") <= MAX_TRAINING_CHARS) & F.col("html").rlike(named)).select("page_id", "html")
-    key = F.xxhash64("page_id")
-    chosen = usable.select(key.alias("key")).distinct().orderBy("key").limit(TRAINING_PAGES)
+    usable = (F.length("html") <= MAX_TRAINING_CHARS) & F.col("html").rlike(named)
+    keyed = pages.select(F.xxhash64("page_id").alias("key"), "html")
+    chosen = keyed.where(usable).select("key").distinct().orderBy("key").limit(TRAINING_PAGES)
     chosen = F.broadcast(stored(chosen, "training-pages"))
-    rows = usable.withColumn("key", key).join(chosen, "key").groupBy("key").agg(F.min("html").alias("html"))
+    # The condition stands inside the aggregate, so that only chosen pages are tested again.
+    rows = keyed.join(chosen, "key").groupBy("key").agg(F.min(F.when(usable, F.col("html"))).alias("html"))
     return [r["html"] for r in sorted(rows.collect(), key=lambda r: r["key"])]
 
 
