@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event files: sub-<digits>_ses-<digits>_task-<letters>_recording-<signal>_physio.tsv
-EVENT_NAME_PATTERN = r"^sub-([0-9]+)_ses-([0-9]+)_task-([A-Za-z]+)_recording-([a-z]+)_physio\.tsv$"
+EVENT_NAME_PATTERN = r"^sub-([0-9]+)_ses-([0-9]+)_task-([A-Za-z]+)_recording-([a-z]+)_physio\.tsv\z"
 
 # Scanner confound files: sub-<digits>_ses-<digits>_task-<letters>_desc-confounds_regressors.tsv
-FRAME_NAME_PATTERN = r"^sub-([0-9]+)_ses-([0-9]+)_task-([A-Za-z]+)_desc-confounds_regressors\.tsv$"
+FRAME_NAME_PATTERN = r"^sub-([0-9]+)_ses-([0-9]+)_task-([A-Za-z]+)_desc-confounds_regressors\.tsv\z"
 
 
 def _group(name: Column, pattern: str, idx: int) -> Column:

@@ -259,7 +259,7 @@ WITH lines AS (SELECT row_number() OVER () AS line, * FROM rejected_recordings W
 parts AS (SELECT line, signal, id, session, reviewer, unnest(string_split(reason, ';')) AS raw FROM lines),
 norm AS (
     SELECT *, regexp_replace(
-        regexp_replace(lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), '(\\s*\\(see notes\\))?[\\s.…]*$', ''),
+        regexp_replace(lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), '[\\s.…]*(\\(see notes\\)[\\s.…]*)?$', ''),
         '^\\s+|\\s+$', '', 'g') AS phrase
     FROM parts
 )

@@ -17,7 +17,7 @@ from restwave.sources.tables import read_table
 PILOT_ORDER_COLUMN = "order_1fullsleepfirst_2sleepdeprivedfirst"
 
 # Main-list ids: everything after the last '_' or '-' must be digits.
-MAIN_ID_PATTERN = r"^.*[_-]([0-9]+)$"
+MAIN_ID_PATTERN = r"^.*[_-]([0-9]+)\z"
 
 # First-condition words of the main list and the order they mean.
 CONDITION_ORDER = {"fullsleep": 1, "sleepdeprived": 2}

@@ -9,8 +9,8 @@ from restwave.functions.conditions import normalise_space
 from restwave.operators.joins import join_lookup
 from restwave.sources.tables import read_table
 
-# A rejection phrase ends with an optional "(see notes)" marker and trailing dots or ellipses.
-PHRASE_TAIL_PATTERN = r"(\s*\(see notes\))?[\s.…]*$"
+# A rejection phrase may end with dots or ellipses and a "(see notes)" marker between them.
+PHRASE_TAIL_PATTERN = r"[\s.…]*+(?:\(see notes\)[\s.…]*+)?\z"
 
 
 def read_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
