@@ -23,25 +23,35 @@ import numpy as np
 
 # The entries of D: variance of the intercept, covariance, variance of the slope.
 DIRECTIONS = np.array([[[1.0, 0.0], [0.0, 0.0]], [[0.0, 1.0], [1.0, 0.0]], [[0.0, 0.0], [0.0, 1.0]]])
+# Takes the effects of intercept and slope to those on rows with s = 0 and on rows with s = 1.
+BY_CONDITION = np.array([[1.0, 0.0], [1.0, 1.0]])
 PAIRS = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
 
 
-def subject_terms(n: np.ndarray, n1: np.ndarray, d: np.ndarray, derivatives: bool) -> list[tuple[np.ndarray, np.ndarray]]:
-    """K and log det of each subject (rows, rows with s = 1), then their first and second derivatives."""
-    a = np.empty((len(n), 2, 2))
-    a[:, 0, 0] = n
-    a[:, 0, 1] = a[:, 1, 0] = a[:, 1, 1] = n1
-    m = np.eye(2) + d @ a
-    det = m[:, 0, 0] * m[:, 1, 1] - m[:, 0, 1] * m[:, 1, 0]
-    q = np.empty_like(m)
-    q[:, 0, 0], q[:, 1, 1], q[:, 0, 1], q[:, 1, 0] = m[:, 1, 1], m[:, 0, 0], -m[:, 0, 1], -m[:, 1, 0]
-    q /= det[:, None, None]
-    out = [(q @ d, np.log(det))]
+def subject_terms(n0: np.ndarray, n1: np.ndarray, d: np.ndarray, derivatives: bool) -> list[tuple[np.ndarray, np.ndarray]]:
+    """K and log det of each subject (n0 rows with s = 0, n1 with s = 1), then their first and second derivatives.
+
+    K applies to the sums over the rows with s = 0 and over those with s = 1. For these A_i is
+    diagonal, so K and the determinant are sums of terms that do not cancel, however large D is.
+    """
+    a = np.zeros((len(n0), 2, 2))
+    a[:, 0, 0], a[:, 1, 1] = n0, n1
+    det_d = d[0, 0] * d[1, 1] - d[0, 1] * d[1, 0]
+    d = BY_CONDITION @ d @ BY_CONDITION.T
+    det = 1.0 + d[0, 0] * n0 + d[1, 1] * n1 + det_d * n0 * n1
+    k = np.empty_like(a)
+    k[:, 0, 0], k[:, 1, 1] = d[0, 0] + det_d * n1, d[1, 1] + det_d * n0
+    k[:, 0, 1] = k[:, 1, 0] = d[0, 1]
+    out = [(k / det[:, None, None], np.log(det))]
     if derivatives:
+        q = np.empty_like(a)
+        q[:, 0, 0], q[:, 1, 1], q[:, 0, 1], q[:, 1, 0] = 1.0 + d[1, 1] * n1, 1.0 + d[0, 0] * n0, -d[0, 1] * n1, -d[1, 0] * n0
+        q /= det[:, None, None]
         p, qt = a @ q, np.transpose(q, (0, 2, 1))
-        out += [(q @ e @ qt, np.trace(p @ e, axis1=1, axis2=2)) for e in DIRECTIONS]
+        directions = BY_CONDITION @ DIRECTIONS @ BY_CONDITION.T
+        out += [(q @ e @ qt, np.trace(p @ e, axis1=1, axis2=2)) for e in directions]
         for i, j in PAIRS:
-            e, f = DIRECTIONS[i], DIRECTIONS[j]
+            e, f = directions[i], directions[j]
             half = q @ e @ p @ f @ qt
             out.append((-half - np.transpose(half, (0, 2, 1)), -np.trace(p @ e @ p @ f, axis1=1, axis2=2)))
     return out
@@ -81,9 +91,15 @@ class Profile:
 
 
 def profile(theta: np.ndarray, c: np.ndarray, n: float, sums: np.ndarray, logdet: np.ndarray) -> Profile:
-    """The profile at ``theta`` from ``c = U'U`` (y last), the sums of B'KB and those of log det."""
+    """The profile at ``theta`` from ``c = U'U`` (y last), the sums of B'KB and those of log det.
+
+    Where rounding leaves no positive definite ``Sxx``, the deviance is infinite, so that no
+    search settles there.
+    """
     s = c - sums[0]
     sxx, sxy = s[:-1, :-1], s[:-1, -1]
+    if np.linalg.eigvalsh(sxx)[0] <= 0.0:
+        return Profile(theta, math.inf, np.full(len(sxy), math.nan), math.nan, np.full_like(sxx, math.nan))
     beta = np.linalg.solve(sxx, sxy)
     r2 = max(float(s[-1, -1] - sxy @ beta), 1e-300)
     out = Profile(theta, float(logdet[0]) + n * (1.0 + math.log(2.0 * math.pi * r2 / n)), beta, r2, sxx)

@@ -65,11 +65,11 @@ def evaluate(subjects: DataFrame, width: int, problems: list[Problem], points: l
             zero, one = (np.array([batch[f"{r}_{i}"].to_numpy() for i in range(width)]).T for r in ("r0", "r1"))
             for total, triangle, (columns, without, d) in zip(totals, triangles, wanted):
                 rows = slice(None) if without is None else part != without
-                r, r1 = (zero + one)[rows][:, columns], one[rows][:, columns]
-                terms = subject_terms((n0 + n1)[rows].astype(float), n1[rows].astype(float), d, derivatives)
+                r0, r1 = zero[rows][:, columns], one[rows][:, columns]
+                terms = subject_terms(n0[rows].astype(float), n1[rows].astype(float), d, derivatives)
                 for order, (k, logdet) in enumerate(terms):
-                    cross = (r * k[:, 0, 1, None]).T @ r1
-                    matrix = (r * k[:, 0, 0, None]).T @ r + cross + cross.T + (r1 * k[:, 1, 1, None]).T @ r1
+                    cross = (r0 * k[:, 0, 1, None]).T @ r1
+                    matrix = (r0 * k[:, 0, 0, None]).T @ r0 + cross + cross.T + (r1 * k[:, 1, 1, None]).T @ r1
                     total[order] += np.append(matrix[triangle], logdet.sum())
         values = np.concatenate([t.ravel() for t in totals])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
@@ -134,7 +134,7 @@ def search(subjects: DataFrame, width: int, problems: list[Problem], max_steps:
     now = evaluate(subjects, width, problems, [(k, first[k].theta) for k in filled])
     found |= {k: Found(at, 0, False) for k, at in zip(filled, now)}
     scale = dict.fromkeys(filled, 1.0)
-    active = set(filled)
+    active = {k for k in filled if np.isfinite(found[k].best.deviance)}
     while active:
         points = []
         for k in sorted(active):

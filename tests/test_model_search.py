@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from restwave.models.fit import compute_moments, dependent_terms, fit_all, fit_many
+from restwave.models.profiled import profile, subject_terms
 from restwave.models.tails import normal_two_sided, student_two_sided
 from restwave.models.terms import RANDOM_INTERCEPT, RANDOM_SLOPE, ModelSpec
 from restwave.plans.models import coefficient_tests, cross_validated_errors
@@ -90,3 +91,20 @@ def test_tails_equal_tabulated_values():
     assert student_two_sided(12.706204736432095, 1) == pytest.approx(0.05, abs=1e-10)
     assert student_two_sided(2.6006, 200) == pytest.approx(0.01, abs=1e-5)
     assert student_two_sided(0.0, 5) == 1.0
+
+
+def test_large_variances_leave_subjects_with_one_condition_exact():
+    n0, n1 = np.array([0.0, 500.0]), np.array([500.0, 0.0])
+    a, b = 3831.1868495572893**2, 1467.7992676220691**2
+    k, logdet = subject_terms(n0, n1, np.array([[a, 0.0], [0.0, b]]), False)[0]
+    rows, variance = n0 + n1, np.array([a + b, a])
+    assert logdet == pytest.approx(np.log1p(variance * rows), rel=1e-14)
+    # What the random effects leave of a constant column.
+    left = rows - n0 * n0 * k[:, 0, 0] - 2 * n0 * n1 * k[:, 0, 1] - n1 * n1 * k[:, 1, 1]
+    assert left == pytest.approx(rows / (1 + variance * rows), abs=1e-12)
+
+
+def test_points_that_rounding_spoils_are_never_settled_on():
+    c = np.diag([5.0, 7.0])
+    spoilt = profile(np.array([1.0]), c, 5.0, np.array([np.diag([5.0, 1.0])]), np.zeros(1))
+    assert spoilt.deviance == math.inf
