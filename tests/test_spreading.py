@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from restwave.operators.rates import event_neighbours
+from restwave.plans.events import sample_grid_fill
 from restwave.sources import events as ev_src
 
 FILE = "sub-{}_ses-2_task-rest_recording-{}_physio.tsv"
+LANDED = datetime(2026, 1, 5)
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _write(spark, folder, table, column, rows):
+    schema = f"file_name string, line_no bigint, {column} bigint, landed_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{table}.parquet")
+
+
 def test_lines_are_shuffled_in_runs_before_they_are_settled(spark, monkeypatch):
     monkeypatch.setattr(ev_src, "LINES_PER_TASK", 1000)
     monkeypatch.setattr(ev_src, "LINE_RUN", 100)
@@ -34,3 +43,19 @@ def test_repeated_events_are_dropped_without_a_table_of_all(spark):
     assert "HashAggregate" not in _plan(found)
     got = sorted(tuple(r) for r in found.select("epoch", "prev1", "prev2", "next_epoch").collect())
     assert got == [(5, None, None, 9), (9, 5, None, 20), (20, 9, 5, 31), (31, 20, 9, None)]
+
+
+def test_samples_are_made_where_their_events_are_and_long_gaps_are_filled(spark, tmp_path):
+    beats = [*range(10, 2000, 70), 3000]
+    _write(spark, tmp_path, "heartbeats", "cardiac", [(FILE.format(1, "cardiac"), i + 1, e, LANDED) for i, e in enumerate(beats)])
+    _write(spark, tmp_path, "breaths", "respiratory", [(FILE.format(1, "respiratory"), 1, 3, LANDED)])
+    grid = sample_grid_fill(spark, str(tmp_path), chunk_samples=100).where("modality = 'cardiac'")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = grid.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r["epoch"] for r in rows) == list(range(1, 3001))
+    assert len({r["task"] for r in rows if r["epoch"] < beats[-2]}) == 1
+    held = {r["epoch"]: r["bpm_fill"] for r in rows}
+    assert held[79] is None and held[beats[-2]] == held[2999] and abs(held[3000] - 6000 / (3000 - beats[-2])) < 1e-9
