@@ -37,6 +37,21 @@ def test_lines_are_shuffled_in_runs_before_they_are_settled(spark, monkeypatch):
     assert len(held) > 5 and max(held) < 5000
 
 
+def test_lines_are_shuffled_once_and_tasks_hold_no_rows_to_sort_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ev_src, "LINES_PER_TASK", 1)
+    monkeypatch.setattr(ev_src, "LINE_RUN", 10)
+    beats = [(FILE.format(1, "cardiac"), i, 80 * i, LANDED) for i in range(1, 301)]
+    # A breath file that landed among the beats, made up for the test.
+    _write(spark, tmp_path, "heartbeats", "cardiac", [*beats, (FILE.format(1, "respiratory"), 1, 7, LANDED)])
+    _write(spark, tmp_path, "breaths", "respiratory", [(FILE.format(1, "respiratory"), 1, 9, LANDED)])
+    found = ev_src.ingest_events(spark, str(tmp_path))
+    # One shuffle of the lines, and two of the names: to tell them apart, and to their lines.
+    plan = _plan(found.where("modality = 'cardiac'"))
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count(f", {ev_src.MAX_LINE_TASKS}), REPARTITION_BY_NUM") == 2
+    assert sorted(r["epoch"] for r in found.collect()) == sorted([9, *(b[2] for b in beats)])
+
+
 def test_repeated_events_are_dropped_without_a_table_of_all(spark):
     rows = [("cardiac", 1, 2, e) for e in (5, 5, 9, 20, 20, 20, 31)]
     found = event_neighbours(spark.createDataFrame(rows, "modality string, id bigint, session int, epoch bigint"), block_samples=10)
