@@ -6,7 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from restwave.operators.rates import event_neighbours
+from restwave.operators.per_recording import rolling_aggregate
+from restwave.operators.rates import event_neighbours, event_rates
+from restwave.operators.rolling import rolling_summary
 from restwave.plans.events import sample_grid_fill
 from restwave.sources import events as ev_src
 
@@ -74,3 +76,12 @@ def test_samples_are_made_where_their_events_are_and_long_gaps_are_filled(spark,
     assert len({r["task"] for r in rows if r["epoch"] < beats[-2]}) == 1
     held = {r["epoch"]: r["bpm_fill"] for r in rows}
     assert held[79] is None and held[beats[-2]] == held[2999] and abs(held[3000] - 6000 / (3000 - beats[-2])) < 1e-9
+
+
+def test_small_parts_of_events_are_not_joined_into_one_task(spark):
+    rows = [("cardiac", i, 2, e) for i in range(40) for e in range(80, 8000, 80)]
+    events = spark.createDataFrame(rows, "modality string, id bigint, session int, epoch bigint")
+    rates = event_rates(events, 100)
+    for found in (rates, rolling_summary(rates, 3000, 100), rolling_aggregate(rates.drop("block"), "bpm", F.max, 3000)):
+        held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == len(rows) and len(held) > 4 and max(held) < len(rows) / 2
