@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from restwave.operators.per_recording import rolling_aggregate
 from restwave.operators.rates import event_neighbours, event_rates
 from restwave.operators.rolling import rolling_summary
-from restwave.plans.events import sample_grid_fill
+from restwave.plans.events import recording_extent, recording_quality, sample_grid_fill
 from restwave.sources import events as ev_src
 
 FILE = "sub-{}_ses-2_task-rest_recording-{}_physio.tsv"
@@ -85,3 +85,16 @@ def test_small_parts_of_events_are_not_joined_into_one_task(spark):
     for found in (rates, rolling_summary(rates, 3000, 100), rolling_aggregate(rates.drop("block"), "bpm", F.max, 3000)):
         held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(held) == len(rows) and len(held) > 4 and max(held) < len(rows) / 2
+
+
+def test_lines_of_a_recording_are_counted_in_many_tasks(spark, tmp_path):
+    rest, again = FILE.format(1, "cardiac"), FILE.format(1, "cardiac").replace("rest", "again")
+    beats = [(rest, 1, 0), (rest, 2, 80), (rest, 3, 80), (rest, 4, None), (again, 2, 160), (again, 4, None), (again, 5, 80)]
+    _write(spark, tmp_path, "heartbeats", "cardiac", [(*b, LANDED) for b in beats])
+    _write(spark, tmp_path, "breaths", "respiratory", [(FILE.format(1, "respiratory"), 1, None, LANDED)])
+    extent = recording_extent(spark, str(tmp_path))
+    # One row per line and one per event, each dealt out by its own number, before anything is counted.
+    assert "Expand" not in _plan(extent)
+    assert [tuple(r)[:8] for r in extent.collect()] == [("cardiac", 1, 2, 5, 1, 2, 80, 160)]
+    quality = recording_quality(spark, str(tmp_path)).first()
+    assert (quality["n_rates"], quality["n_repeat"], quality["zero_start"]) == (1, 1, True)
